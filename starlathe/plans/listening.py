@@ -76,8 +76,8 @@ def daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     day_plays = (
         dated.where(is_play())
-        .groupBy("day", *PLAY_KEY)
-        .agg()
+        .select("day", *PLAY_KEY)
+        .distinct()
         .groupBy("day")
         .agg(F.count(F.lit(1)).alias("plays"))
     )

@@ -9,9 +9,22 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+# Spark types by the names the specs below use.
+_TYPES = {
+    "string": T.StringType(),
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "timestamp": T.TimestampType(),
+    "date": T.DateType(),
+}
+
+
 def _fields(spec: str) -> T.StructType:
-    """Build a StructType from 'name type, name type, ...' (all nullable)."""
-    return T.StructType.fromDDL(spec)
+    """Build a StructType from 'name type, name type, ...' (all nullable).  Built without a
+    session, so the module imports before any Spark session exists."""
+    pairs = (item.split() for item in spec.split(","))
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in pairs])
 
 
 ACTIVITY_LOG = _fields(
