@@ -2,7 +2,7 @@
 
 Parquet files cannot be updated in place, so each mode computes the table's next state as a
 DataFrame from the current table and a batch; the caller writes it to a new location and then
-points readers at it (:func:`starlathe.plans.storage.replace_table`).  The "current" side is
+points readers at it (:func:`starlathe.sources.storage.replace_table`).  The "current" side is
 always ordered before the batch, and within the batch an explicit order decides which row came
 first, so the result never depends on file listing or task scheduling.
 """
