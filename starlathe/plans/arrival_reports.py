@@ -178,3 +178,42 @@ def port_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ports matched to a demographics city by state code versus by state name."""
     t = Tables(spark, tables_dir)
     return port_city_coverage_from(port_dimension_from(t("port_lines")), city_dimension_from(t("demographics")))
+
+
+# --- reference SQL -------------------------------------------------------------------------------
+# The reports above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
+# Numbers stored as doubles are truncated toward zero before use as integers, as Spark's cast does.
+
+ARRIVALS_BY_PORT_MONTH_SQL = """
+WITH a AS (SELECT i94port, CAST(trunc(admnum) AS BIGINT) AS admnum,
+                  DATE '1960-01-01' + CAST(trunc(arrdate) AS INTEGER) AS d
+           FROM raw_arrivals WHERE admnum IS NOT NULL AND arrdate IS NOT NULL AND arrdate <> 0)
+SELECT i94port, CAST(year(d) AS INTEGER) AS arrival_year, CAST(month(d) AS INTEGER) AS arrival_month,
+       count(DISTINCT admnum) AS arrivals
+FROM a GROUP BY 1, 2, 3
+"""
+
+ARRIVALS_BY_COUNTRY_VISA_SQL = """
+WITH a AS (SELECT CAST(trunc(i94res) AS INTEGER) AS residence_code, CAST(trunc(i94visa) AS INTEGER) AS visa_code,
+                  admnum FROM raw_arrivals WHERE admnum IS NOT NULL)
+SELECT residence_code, visa_code,
+       CASE visa_code WHEN 1 THEN 'Business' WHEN 2 THEN 'Pleasure' WHEN 3 THEN 'Student' END AS visa,
+       count(DISTINCT admnum) AS arrivals
+FROM a GROUP BY 1, 2
+"""
+
+AIRPORTS_BY_REGION_SQL = """
+SELECT iso_country, iso_region, type, count(*) AS airports, count(iata_code) AS with_iata,
+       count(municipality) AS with_municipality
+FROM airport_codes GROUP BY 1, 2, 3
+"""
+
+STAY_LENGTH_BY_VISA_SQL = """
+WITH r AS (SELECT DISTINCT cicid, arrdate, depdate, i94visa FROM raw_arrivals
+           WHERE arrdate IS NOT NULL AND depdate IS NOT NULL AND arrdate <> 0 AND depdate >= arrdate),
+s AS (SELECT CAST(trunc(i94visa) AS INTEGER) AS visa_code, CAST(trunc(depdate - arrdate) AS INTEGER) AS stay FROM r)
+SELECT visa_code, CASE visa_code WHEN 1 THEN 'Business' WHEN 2 THEN 'Pleasure' WHEN 3 THEN 'Student' END AS visa,
+       count(*) AS trips, avg(stay) AS avg_stay, max(stay) AS max_stay,
+       avg(CASE WHEN stay = 0 THEN 1.0 ELSE 0.0 END) AS same_day_share
+FROM s GROUP BY visa_code
+"""

@@ -183,3 +183,49 @@ def free_to_paid_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         .where(F.col("upgrades") > 0)
     )
+
+
+# --- reference SQL -------------------------------------------------------------------------------
+# The results above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
+# Repeated deliveries are whole copies, so DISTINCT over the play key and the used columns keeps
+# one row per play.
+
+TOP_PLAYED_SONGS_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, song, artist FROM activity_log WHERE page = 'NextSong'),
+g AS (SELECT song, artist, count(*) AS plays FROM p GROUP BY song, artist),
+r AS (SELECT song, artist, plays, CAST(rank() OVER (ORDER BY plays DESC) AS INTEGER) AS rank FROM g)
+SELECT song, artist, plays, rank FROM r WHERE rank <= 10
+"""
+
+TOP_ARTISTS_BY_LISTENERS_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, artist, userId FROM activity_log WHERE page = 'NextSong'),
+g AS (SELECT artist, count(DISTINCT NULLIF(userId, '')) AS listeners, count(*) AS plays FROM p GROUP BY artist),
+r AS (SELECT artist, listeners, plays, CAST(rank() OVER (ORDER BY listeners DESC) AS INTEGER) AS rank FROM g)
+SELECT artist, listeners, plays, rank FROM r WHERE rank <= 10
+"""
+
+PLAYS_BY_HOUR_AND_LEVEL_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, ts, level, userId FROM activity_log WHERE page = 'NextSong')
+SELECT CAST(hour(epoch_ms(ts)) AS INTEGER) AS hour, level, count(*) AS plays,
+       count(DISTINCT NULLIF(userId, '')) AS listeners
+FROM p GROUP BY 1, 2
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+WITH l AS (SELECT CAST(epoch_ms(ts) AS DATE) AS day, * FROM activity_log WHERE userId <> '')
+SELECT day, count(DISTINCT userId) AS active_users,
+       count(DISTINCT CASE WHEN level = 'paid' THEN userId END) AS paid_users,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN CAST(sessionId AS VARCHAR) || ':' || CAST(itemInSession AS VARCHAR) END) AS plays
+FROM l GROUP BY day
+"""
+
+SESSION_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT sessionId, itemInSession, userId, ts, page, length FROM activity_log)
+SELECT sessionId AS session_id,
+       arg_min(TRY_CAST(userId AS INTEGER), itemInSession) FILTER (WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL) AS user_id,
+       epoch_ms(min(ts)) AS started_at, epoch_ms(max(ts)) AS ended_at,
+       count(DISTINCT itemInSession) AS events,
+       count(DISTINCT itemInSession) FILTER (WHERE page = 'NextSong') AS plays,
+       coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS listen_seconds
+FROM e GROUP BY sessionId
+"""

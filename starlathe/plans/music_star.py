@@ -279,3 +279,51 @@ def plays_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Plays matched to the one-row-per-song dimension, repeated plays kept."""
     t = Tables(spark, tables_dir)
     return plays_matched_from(t("activity_log"), songs_by_key_from(t("song_records"), with_artist_name=True))
+
+
+# --- reference SQL -------------------------------------------------------------------------------
+# The dimensions and the flagship fact stated as plain SQL over the input tables (DuckDB
+# dialect), used by the tests.
+
+SONGS_DISTINCT_SQL = """
+SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_records WHERE song_id IS NOT NULL
+"""
+
+ARTISTS_DISTINCT_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_records WHERE artist_id IS NOT NULL
+"""
+
+USERS_DISTINCT_SQL = """
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM activity_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL
+"""
+
+USERS_UPSERTED_SQL = """
+WITH p AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName, lastName, gender, level, ts, sessionId, itemInSession
+           FROM activity_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL),
+o AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS first_n,
+             row_number() OVER (PARTITION BY user_id ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS last_n
+      FROM p)
+SELECT f.user_id, f.firstName AS first_name, f.lastName AS last_name, f.gender, l.level
+FROM o f JOIN o l ON f.user_id = l.user_id AND l.last_n = 1
+WHERE f.first_n = 1
+"""
+
+TIME_FROM_LOG_SQL = """
+WITH s AS (SELECT DISTINCT epoch_ms(ts) AS start_time FROM activity_log WHERE page = 'NextSong')
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(isodow(start_time) - 1 AS INTEGER) AS weekday
+FROM s
+"""
+
+PLAYS_HASHED_SQL = """
+SELECT md5(CAST(l.sessionId AS VARCHAR) || strftime(epoch_ms(l.ts - l.ts % 1000), '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       epoch_ms(l.ts - l.ts % 1000) AS start_time, TRY_CAST(l.userId AS INTEGER) AS user_id, l.level,
+       s.song_id, s.artist_id, l.sessionId AS session_id, l.location, l.userAgent AS user_agent
+FROM activity_log l
+LEFT JOIN song_records s ON s.title = l.song AND s.artist_name = l.artist AND s.duration = l.length
+WHERE l.page = 'NextSong'
+"""

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlathe import schemas
 from starlathe.operators.checks import (
     Check,
     check_report,
@@ -129,3 +130,49 @@ def numeric_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of the demographics' numeric text
     columns, read as numbers."""
     return numeric_summary(Tables(spark, tables_dir)("demographics"), DEMOGRAPHICS_NUMBERS)
+
+
+# --- reference SQL -------------------------------------------------------------------------------
+# The profiles above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in INPUT_TABLES
+)
+
+DUPLICATE_KEY_REPORT_SQL = """
+SELECT 'song_records' AS table_name, song_id AS key_value, count(*) AS rows
+FROM song_records WHERE song_id IS NOT NULL GROUP BY song_id HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_arrivals', CAST(CAST(admnum AS DECIMAL(38, 0)) AS VARCHAR), count(*)
+FROM raw_arrivals WHERE admnum IS NOT NULL GROUP BY admnum HAVING count(*) > 1
+"""
+
+REQUIRED_COLUMN_REPORT_SQL = """
+WITH p AS (SELECT * FROM activity_log WHERE page = 'NextSong'),
+m AS (SELECT 'ts' AS column_name, count(*) FILTER (WHERE ts IS NULL) AS missing FROM p
+      UNION ALL SELECT 'userId', count(*) FILTER (WHERE userId IS NULL OR userId = '') FROM p
+      UNION ALL SELECT 'sessionId', count(*) FILTER (WHERE sessionId IS NULL) FROM p
+      UNION ALL SELECT 'level', count(*) FILTER (WHERE level IS NULL) FROM p)
+SELECT column_name, missing, missing = 0 AS passed FROM m
+"""
+
+COLUMN_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE \"{col}\" IS NULL) AS null_count "
+    f"FROM {table}"
+    for table in ARRIVALS_INPUTS
+    for col in schemas.INPUTS[table].fieldNames()
+)
+
+DUPLICATE_ROW_COUNT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS total_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows"
+    for t in ARRIVALS_INPUTS
+)
+
+NUMERIC_COLUMN_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(TRY_CAST(\"{c}\" AS DOUBLE)) AS count, avg(TRY_CAST(\"{c}\" AS DOUBLE)) AS mean, "
+    f"stddev_samp(TRY_CAST(\"{c}\" AS DOUBLE)) AS stddev, min(TRY_CAST(\"{c}\" AS DOUBLE)) AS min, "
+    f"max(TRY_CAST(\"{c}\" AS DOUBLE)) AS max FROM demographics"
+    for c in DEMOGRAPHICS_NUMBERS
+)

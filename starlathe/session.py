@@ -35,9 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs on {master}")
     local = tempfile.mkdtemp(prefix="starlathe-")
-    spark.conf.set(CHECKPOINT_CONF, local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
@@ -53,10 +52,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return folder
 
 
-def build_session(master: str = "local[*]", app: str = "starlathe", shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE with skew handling, no web UI."""
+def build_session(
+    master: str = "local[*]",
+    app: str = "starlathe",
+    shuffle_partitions: int = 8,
+    checkpoint_dir: str | None = None,
+) -> SparkSession:
+    """A session with the settings the jobs expect: UTC, AQE with skew handling, no web UI.
+
+    ``checkpoint_dir`` names the shared folder for checkpoints and job outputs; it is a static
+    setting, so it can only be given when the session is first built.
+    """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))

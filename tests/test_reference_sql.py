@@ -1,0 +1,44 @@
+"""Each report, dimension and fact whose result plain SQL can state is compared, row for row,
+with that SQL run by DuckDB over the same tables (the smallest scale and the odd-rows copy)."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import duck, table_dirs
+from frames import assert_same_rows
+from starlathe.plans import arrival_reports, listening, music_star, quality
+
+CASES = {
+    "top_played_songs": (listening.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
+    "top_artists_by_listeners": (listening.top_artists_by_listeners, listening.TOP_ARTISTS_BY_LISTENERS_SQL),
+    "plays_by_hour_and_level": (listening.plays_by_hour_and_level, listening.PLAYS_BY_HOUR_AND_LEVEL_SQL),
+    "daily_active_users": (listening.daily_active_users, listening.DAILY_ACTIVE_USERS_SQL),
+    "session_summary": (listening.session_summary, listening.SESSION_SUMMARY_SQL),
+    "arrivals_by_port_month": (arrival_reports.arrivals_by_port_month, arrival_reports.ARRIVALS_BY_PORT_MONTH_SQL),
+    "arrivals_by_country_visa": (arrival_reports.arrivals_by_country_visa, arrival_reports.ARRIVALS_BY_COUNTRY_VISA_SQL),
+    "airports_by_region": (arrival_reports.airports_by_region, arrival_reports.AIRPORTS_BY_REGION_SQL),
+    "stay_length_by_visa": (arrival_reports.stay_length_by_visa, arrival_reports.STAY_LENGTH_BY_VISA_SQL),
+    "table_row_counts": (quality.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
+    "duplicate_key_report": (quality.duplicate_key_report, quality.DUPLICATE_KEY_REPORT_SQL),
+    "required_column_report": (quality.required_column_report, quality.REQUIRED_COLUMN_REPORT_SQL),
+    "column_null_counts": (quality.column_null_counts, quality.COLUMN_NULL_COUNTS_SQL),
+    "duplicate_row_count": (quality.duplicate_row_count, quality.DUPLICATE_ROW_COUNT_SQL),
+    "numeric_column_summary": (quality.numeric_column_summary, quality.NUMERIC_COLUMN_SUMMARY_SQL),
+    "songs_distinct": (music_star.songs_distinct, music_star.SONGS_DISTINCT_SQL),
+    "artists_distinct": (music_star.artists_distinct, music_star.ARTISTS_DISTINCT_SQL),
+    "users_distinct": (music_star.users_distinct, music_star.USERS_DISTINCT_SQL),
+    "users_upserted": (music_star.users_upserted, music_star.USERS_UPSERTED_SQL),
+    "time_from_log": (music_star.time_from_log, music_star.TIME_FROM_LOG_SQL),
+    "plays_hashed": (music_star.plays_hashed, music_star.PLAYS_HASHED_SQL),
+}
+
+
+@pytest.mark.parametrize("where", list(table_dirs()))
+@pytest.mark.parametrize("name", list(CASES))
+def test_matches_reference_sql(spark, name, where):
+    folder = table_dirs()[where]
+    build, sql = CASES[name]
+    actual = build(spark, folder).toPandas()
+    expected = duck(folder).execute(sql).df()
+    assert_same_rows(actual, expected)
