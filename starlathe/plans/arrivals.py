@@ -128,13 +128,12 @@ def visa_dimension(spark: SparkSession) -> DataFrame:
 
 # --- arrivals ------------------------------------------------------------------------------------
 
-def arrivals_clean_from(raw: DataFrame) -> DataFrame:
-    """Ten typed columns, one row per admission number (NULL numbers form one group); every
-    value of a kept row comes from the same raw row."""
+def arrivals_typed(raw: DataFrame) -> DataFrame:
+    """The ten columns of the clean arrivals, typed, one row per raw record."""
     def as_int(c: str):
         return F.col(c).try_cast("int").alias(c)
 
-    typed = raw.select(
+    return raw.select(
         F.col("admnum").try_cast("bigint").alias("admnum"),
         as_int("i94res"),
         "i94port",
@@ -146,7 +145,12 @@ def arrivals_clean_from(raw: DataFrame) -> DataFrame:
         as_int("count"),
         "gender",
     )
-    return one_per_key(typed, ["admnum"])
+
+
+def arrivals_clean_from(raw: DataFrame) -> DataFrame:
+    """Ten typed columns, one row per admission number (NULL numbers form one group); every
+    value of a kept row comes from the same raw row."""
+    return one_per_key(arrivals_typed(raw), ["admnum"])
 
 
 def arrivals_clean(spark: SparkSession, tables_dir: str) -> DataFrame:

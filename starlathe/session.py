@@ -58,7 +58,8 @@ def build_session(
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE with skew handling, no web UI.
+    """A session with the settings the jobs expect: UTC, AQE with skew handling, no web UI, and
+    streaming state kept in RocksDB on local disk rather than in executor memory.
 
     ``checkpoint_dir`` names the shared folder for checkpoints and job outputs; it is a static
     setting, so it can only be given when the session is first built.
@@ -76,6 +77,10 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
     return spark
