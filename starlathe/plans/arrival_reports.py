@@ -110,13 +110,13 @@ def airports_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     return airports_by_region_from(Tables(spark, tables_dir)("airport_codes"))
 
 
-def stay_length_by_visa_from(raw: DataFrame) -> DataFrame:
-    """Stay statistics per visa class over the records with a plausible arrival and departure.
+def stays_by_visa(raw: DataFrame) -> DataFrame:
+    """(visa_code, stay) per trip: records with a plausible arrival and departure, one per cicid.
 
     Records sharing a cicid are whole copies, so the validity filter runs before the
     deduplication (it keeps or drops every copy alike) and the shuffle carries only valid stays.
     """
-    stays = (
+    return (
         raw.select("cicid", "arrdate", "depdate", "i94visa")
         .where(
             F.col("arrdate").isNotNull()
@@ -130,7 +130,11 @@ def stay_length_by_visa_from(raw: DataFrame) -> DataFrame:
             (F.col("depdate") - F.col("arrdate")).cast("int").alias("stay"),
         )
     )
-    summary = stays.groupBy("visa_code").agg(
+
+
+def stay_length_by_visa_from(raw: DataFrame) -> DataFrame:
+    """Stay statistics per visa class over the trips of :func:`stays_by_visa`."""
+    summary = stays_by_visa(raw).groupBy("visa_code").agg(
         F.count(F.lit(1)).alias("trips"),
         F.avg("stay").alias("avg_stay"),
         F.max("stay").alias("max_stay"),
