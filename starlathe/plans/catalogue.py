@@ -39,3 +39,23 @@ def ambiguous_song_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.count_distinct("song_id").alias("song_ids"), F.count(F.lit(1)).alias("records"))
         .where(F.col("song_ids") >= 2)
     )
+
+
+# --- reference SQL -------------------------------------------------------------------------------
+# The two reports stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
+
+SONG_MATCH_RATE_DAILY_SQL = """
+WITH p AS (SELECT CAST(epoch_ms(l.ts) AS DATE) AS day,
+                  EXISTS (SELECT 1 FROM song_records s
+                          WHERE s.title = l.song AND s.artist_name = l.artist AND s.duration = l.length) AS matched
+           FROM activity_log l WHERE l.page = 'NextSong')
+SELECT day, count(*) AS plays, count(*) FILTER (WHERE matched) AS matched_plays,
+       count(*) FILTER (WHERE matched) / count(*) AS match_rate
+FROM p GROUP BY day
+"""
+
+AMBIGUOUS_SONG_MATCHES_SQL = """
+SELECT title, artist_name, duration, count(DISTINCT song_id) AS song_ids, count(*) AS records
+FROM song_records WHERE song_id IS NOT NULL
+GROUP BY title, artist_name, duration HAVING count(DISTINCT song_id) >= 2
+"""

@@ -229,3 +229,30 @@ SELECT sessionId AS session_id,
        coalesce(sum(length) FILTER (WHERE page = 'NextSong'), 0) AS listen_seconds
 FROM e GROUP BY sessionId
 """
+
+LEVEL_RUNS_SQL = """
+WITH e AS (SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, level, ts, sessionId, itemInSession
+           FROM activity_log WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL),
+o AS (SELECT *, lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS prev FROM e),
+r AS (SELECT user_id, level, ts, sessionId, itemInSession FROM o WHERE prev IS NULL OR prev <> level)
+SELECT user_id, level, epoch_ms(ts) AS valid_from,
+       epoch_ms(lead(ts) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession)) AS valid_to,
+       lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession) AS previous_level
+FROM r
+"""
+
+USER_LEVEL_HISTORY_SQL = f"""
+WITH runs AS ({LEVEL_RUNS_SQL})
+SELECT user_id, level, valid_from, valid_to, valid_to IS NULL AS is_current FROM runs
+"""
+
+FREE_TO_PAID_UPGRADES_SQL = f"""
+WITH runs AS ({LEVEL_RUNS_SQL}),
+u AS (SELECT user_id,
+             min(valid_from) FILTER (WHERE level = 'paid' AND previous_level = 'free') AS first_upgrade_at,
+             count(*) FILTER (WHERE level = 'paid' AND previous_level = 'free') AS upgrades,
+             count(*) FILTER (WHERE level = 'free' AND previous_level = 'paid') AS downgrades,
+             max(CASE WHEN valid_to IS NULL THEN level END) AS current_level
+      FROM runs GROUP BY user_id)
+SELECT * FROM u WHERE upgrades > 0
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from conftest import duck, table_dirs
 from frames import assert_same_rows
-from starlathe.plans import arrival_reports, listening, music_star, quality
+from starlathe.plans import arrival_reports, catalogue, listening, music_star, quality
 
 CASES = {
     "top_played_songs": (listening.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
@@ -15,6 +15,10 @@ CASES = {
     "plays_by_hour_and_level": (listening.plays_by_hour_and_level, listening.PLAYS_BY_HOUR_AND_LEVEL_SQL),
     "daily_active_users": (listening.daily_active_users, listening.DAILY_ACTIVE_USERS_SQL),
     "session_summary": (listening.session_summary, listening.SESSION_SUMMARY_SQL),
+    "user_level_history": (listening.user_level_history, listening.USER_LEVEL_HISTORY_SQL),
+    "free_to_paid_upgrades": (listening.free_to_paid_upgrades, listening.FREE_TO_PAID_UPGRADES_SQL),
+    "song_match_rate_daily": (catalogue.song_match_rate_daily, catalogue.SONG_MATCH_RATE_DAILY_SQL),
+    "ambiguous_song_matches": (catalogue.ambiguous_song_matches, catalogue.AMBIGUOUS_SONG_MATCHES_SQL),
     "arrivals_by_port_month": (arrival_reports.arrivals_by_port_month, arrival_reports.ARRIVALS_BY_PORT_MONTH_SQL),
     "arrivals_by_country_visa": (arrival_reports.arrivals_by_country_visa, arrival_reports.ARRIVALS_BY_COUNTRY_VISA_SQL),
     "airports_by_region": (arrival_reports.airports_by_region, arrival_reports.AIRPORTS_BY_REGION_SQL),
