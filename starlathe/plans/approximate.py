@@ -1,33 +1,41 @@
 """Approximate aggregates: distinct listeners per day, play-length and stay quantiles, and the
 distinct values of every arrivals column.
 
-All of them are sketches that Spark merges map-side (HyperLogLog++ for distinct counts,
-Greenwald-Khanna summaries for quantiles), so each group's state stays a few kilobytes however
-many rows it holds, and a hot user, level or visa class never has to sit in one task.  The
-accuracy parameters keep distinct counts within about 1% (the estimate's standard error) and
-quantile ranks within 1/10000 of the group size.
+All of them are sketches that Spark merges map-side, so each group's state stays a few
+kilobytes however many rows it holds, and a hot user, level or visa class never has to sit in
+one task.  Distinct counts use Spark's DataSketches HLL sketch (``hll_sketch_agg``): it keeps
+small sets as a list of hash coupons, so a group of a few values is counted exactly, and
+large sets within about 1% (log2 K = 14).  Spark's older HyperLogLog++ (``approx_count_distinct``)
+is dense-only, and two of a handful of user ids sharing one register already puts a small
+day's count 12% off.  Quantiles use Greenwald-Khanna summaries with ranks off by at most
+group size / QUANTILE_ACCURACY.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.plans.arrival_reports import stays_by_visa
 from starlathe.plans.common import PLAY_KEY, listener, plays, ts_millis
 from starlathe.sources.tables import Tables
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of buckets of the distinct-count sketches (standard error about 0.8%).
+SKETCH_LG_K = 14
 # Accuracy of the quantile summaries: ranks are off by at most group size / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
 
+def distinct_estimate(col: Column) -> Column:
+    """Estimated number of distinct non-null values of ``col`` in a group, as a double."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, SKETCH_LG_K)).cast("double")
+
+
 def approx_daily_listeners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct logged-in listeners per UTC day of plays."""
     log = Tables(spark, tables_dir)("activity_log")
     return plays(log).groupBy(F.to_date(ts_millis()).alias("day")).agg(
-        F.approx_count_distinct(listener(), DISTINCT_RSD).cast("double").alias("listeners")
+        distinct_estimate(listener()).alias("listeners")
     )
 
 
@@ -55,7 +63,7 @@ def approx_column_distinct_profile(spark: SparkSession, tables_dir: str) -> Data
         *(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in raw.columns)
     )
     return raw.select(F.inline(pairs)).groupBy("column_name").agg(
-        F.approx_count_distinct("value", DISTINCT_RSD).cast("double").alias("distinct_values")
+        distinct_estimate(F.col("value")).alias("distinct_values")
     )
 
 
