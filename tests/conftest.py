@@ -1,36 +1,14 @@
-"""Shared fixtures: one local Spark session, the test table folders and DuckDB views over them.
-
-The folder holding the sf0.001, sf0.01 and sf0.1 tables is taken from ``TEST_DATA_DIR``.
-"""
+"""Shared fixtures: one local Spark session and the smallest test tables."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 
+from inputs import table_dirs
 from starlathe.session import build_session
 
-TABLES = [
-    "activity_log", "event_csv_rows", "song_records", "raw_arrivals",
-    "demographics", "airport_codes", "port_lines", "country_lines",
-]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_dirs() -> dict[str, str]:
-    """The smallest scale and, when present, the small copy with NULLs and repeated keys."""
-    root = data_root()
-    dirs = {"sf0.001": f"{root}/sf0.001"}
-    if os.path.isdir(f"{root}/odd"):
-        dirs["odd"] = f"{root}/odd"
-    return dirs
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -45,12 +23,3 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return table_dirs()["sf0.001"]
-
-
-def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each input table registered as a view under its name."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
-    return con

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import table_dirs
+from inputs import table_dirs
 from starlathe.plans import access, approximate
 from starlathe.plans.arrival_reports import stays_by_visa
 from starlathe.plans.common import PLAY_KEY, plays, ts_millis

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import duck, table_dirs
+from inputs import duck, table_dirs
 from frames import assert_same_rows
 from starlathe.plans import arrival_reports, catalogue, listening, music_star, quality
 
