@@ -56,6 +56,16 @@ def check_report(spark: SparkSession, rows: Sequence[tuple[str, int | None, int,
     )
 
 
+def check_non_empty(df: DataFrame, name: str) -> tuple[str, int, int, str]:
+    """A report row saying whether ``df`` has a row; reads at most one row of it."""
+    return (name, df.limit(1).count(), 1, ">=")
+
+
+def check_count_preserved(before: DataFrame, after: DataFrame, name: str) -> tuple[str, int, int, str]:
+    """A report row saying whether a step kept the row count (no join fan-out, no loss)."""
+    return (name, after.count(), before.count(), "=")
+
+
 def evaluate_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
     """Evaluate every check (one small job each, only the scalar reaches the driver) and return
     the report; no check is skipped because an earlier one failed."""

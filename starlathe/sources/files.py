@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,35 @@ def json_tree_scan(spark: SparkSession, root: str, schema: T.StructType) -> Data
     )
 
 
+def json_records_with_position(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Every JSON-lines record of the ``*.json`` files below ``root``, with its file and its
+    0-based position among that file's records (blank lines are not records).
+
+    Each file is read whole into one row and split into lines, so the position is exact; a
+    single file must therefore fit in one task, as small per-song and per-day files do.
+    """
+    files = (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(root)
+        .select(F.col("_metadata.file_path").alias("source_file"), "value")
+    )
+    lines = files.select(
+        "source_file", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line")
+    ).where(F.trim("line") != "")
+    ordinal = F.row_number().over(Window.partitionBy("source_file").orderBy("pos")) - 1
+    records = lines.select("source_file", ordinal.alias("source_row"), F.from_json("line", schema).alias("r"))
+    return records.select("r.*", "source_file", "source_row")
+
+
+def first_record_per_file(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Only the first record of each JSON file below ``root``."""
+    return json_records_with_position(spark, root, schema).where(F.col("source_row") == 0).drop(
+        "source_file", "source_row"
+    )
+
+
 def json_glob_scan(spark: SparkSession, pattern: str, schema: T.StructType | None = None) -> DataFrame:
     """JSON lines matching a fixed-depth glob such as ``song_data/*/*/*/*.json``.
 
