@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlathe import schemas
 from starlathe.functions.calendar import date_from_1960, date_labels
 from starlathe.functions.text import split_once, strip_outer, to_int
 from starlathe.operators.checks import require
@@ -213,13 +214,21 @@ def arrivals_fact_from(clean: DataFrame, ports: DataFrame, cities: DataFrame) ->
     )
 
 
+def written_clean_arrivals(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
+    """Write the clean arrivals once and read them back, so the fact and the count check both
+    start from the stored rows instead of deduplicating the raw records twice."""
+    write_parquet(arrivals_clean_from(raw), path)
+    return spark.read.schema(schemas.ARRIVALS_CLEAN).parquet(path).select(*CLEAN_COLUMNS)
+
+
 def arrivals_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched arrivals fact, written partitioned by arrival year and month, then checked: the
     row count equals the clean arrivals' and some rows found their port city's demographics."""
     t = Tables(spark, tables_dir)
-    clean = arrivals_clean_from(t("raw_arrivals"))
+    root = work_dir(spark, "arrivals")
+    clean = written_clean_arrivals(spark, t("raw_arrivals"), f"{root}/clean")
     fact = arrivals_fact_from(clean, port_dimension_from(t("port_lines")), city_dimension_from(t("demographics")))
-    path = write_parquet(fact, work_dir(spark, "arrivals"), partition_by=["arrival_year", "arrival_month"])
+    path = write_parquet(fact, f"{root}/fact", partition_by=["arrival_year", "arrival_month"])
     written = spark.read.parquet(path).select(*fact.columns)
     stats = written.agg(
         F.count(F.lit(1)).alias("rows"), F.count("total_pop").alias("matched")

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from starlathe import schemas
 from starlathe.operators.checks import (
     Check,
+    check_count_preserved,
+    check_non_empty,
     check_report,
     duplicate_keys,
     evaluate_checks,
@@ -20,7 +22,12 @@ from starlathe.operators.checks import (
 )
 from starlathe.operators.profile import duplicate_row_count as duplicate_rows_of
 from starlathe.operators.profile import null_counts, numeric_summary, row_count
-from starlathe.plans.arrivals import arrivals_clean_from, arrivals_fact_from, city_dimension_from, port_dimension_from
+from starlathe.plans.arrivals import (
+    arrivals_fact_from,
+    city_dimension_from,
+    port_dimension_from,
+    written_clean_arrivals,
+)
 from starlathe.plans.common import is_play
 from starlathe.session import work_dir
 from starlathe.sources.sinks import write_parquet
@@ -98,18 +105,20 @@ def required_column_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def arrivals_count_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean and enriched arrivals are non-empty, and enrichment kept the row count."""
+    """Clean and enriched arrivals are non-empty, and enrichment kept the row count.
+
+    The clean arrivals are written once, so both counts start from stored rows rather than
+    deduplicating the raw records once per count.
+    """
     t = Tables(spark, tables_dir)
-    clean = arrivals_clean_from(t("raw_arrivals"))
+    clean = written_clean_arrivals(spark, t("raw_arrivals"), f"{work_dir(spark, 'arrival_checks')}/clean")
     fact = arrivals_fact_from(clean, port_dimension_from(t("port_lines")), city_dimension_from(t("demographics")))
-    clean_rows = clean.count()
-    fact_rows = fact.count()
     return check_report(
         spark,
         [
-            ("arrivals_clean_non_empty", clean_rows, 1, ">="),
-            ("arrivals_fact_non_empty", fact_rows, 1, ">="),
-            ("count_preserved", fact_rows, clean_rows, "="),
+            check_non_empty(clean, "arrivals_clean_non_empty"),
+            check_non_empty(fact, "arrivals_fact_non_empty"),
+            check_count_preserved(clean, fact, "count_preserved"),
         ],
     )
 
