@@ -185,6 +185,28 @@ def free_to_paid_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def weekly_listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ISO week (Monday date, UTC) with plays: its distinct logged-in listeners, how many of
+    them play again in the following week, and that share.
+
+    The log is reduced to distinct (user, week) pairs first, a grouped aggregate that collapses
+    a hot user to one row per week, so the self-join on (user, next week) joins small rows
+    with no skewed key.
+    """
+    log = Tables(spark, tables_dir)("activity_log")
+    weeks = (
+        plays(log)
+        .where(F.col("userId") != "")
+        .select("userId", F.date_trunc("week", ts_millis()).cast("date").alias("week_start"))
+        .distinct()
+    )
+    following = weeks.select("userId", F.date_sub("week_start", 7).alias("week_start"), F.lit(1).alias("back"))
+    joined = weeks.join(following, ["userId", "week_start"], "left")
+    return joined.groupBy("week_start").agg(
+        F.count(F.lit(1)).alias("listeners"), F.count("back").alias("retained")
+    ).withColumn("retention", F.col("retained") / F.col("listeners"))
+
+
 # --- reference SQL -------------------------------------------------------------------------------
 # The results above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 # Repeated deliveries are whole copies, so DISTINCT over the play key and the used columns keeps
@@ -256,3 +278,11 @@ u AS (SELECT user_id,
       FROM runs GROUP BY user_id)
 SELECT * FROM u WHERE upgrades > 0
 """
+
+WEEKLY_LISTENER_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week_start
+           FROM activity_log WHERE page = 'NextSong' AND userId <> '')
+SELECT a.week_start, count(*) AS listeners, count(b.userId) AS retained, count(b.userId) / count(*) AS retention
+FROM w a LEFT JOIN w b ON a.userId = b.userId AND b.week_start = a.week_start + INTERVAL 7 DAY
+GROUP BY a.week_start
+"""
