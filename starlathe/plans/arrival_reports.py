@@ -184,7 +184,7 @@ def port_city_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return port_city_coverage_from(port_dimension_from(t("port_lines")), city_dimension_from(t("demographics")))
 
 
-# --- reference SQL -------------------------------------------------------------------------------
+# --- the same results as SQL ---------------------------------------------------------------
 # The reports above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 # Numbers stored as doubles are truncated toward zero before use as integers, as Spark's cast does.
 

@@ -41,7 +41,7 @@ def ambiguous_song_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL -------------------------------------------------------------------------------
+# --- the same results as SQL ---------------------------------------------------------------
 # The two reports stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 
 SONG_MATCH_RATE_DAILY_SQL = """

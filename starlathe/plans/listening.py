@@ -207,7 +207,7 @@ def weekly_listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     ).withColumn("retention", F.col("retained") / F.col("listeners"))
 
 
-# --- reference SQL -------------------------------------------------------------------------------
+# --- the same results as SQL ---------------------------------------------------------------
 # The results above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 # Repeated deliveries are whole copies, so DISTINCT over the play key and the used columns keeps
 # one row per play.

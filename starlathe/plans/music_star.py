@@ -281,7 +281,7 @@ def plays_matched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays_matched_from(t("activity_log"), songs_by_key_from(t("song_records"), with_artist_name=True))
 
 
-# --- reference SQL -------------------------------------------------------------------------------
+# --- the same results as SQL ---------------------------------------------------------------
 # The dimensions and the flagship fact stated as plain SQL over the input tables (DuckDB
 # dialect), used by the tests.
 

@@ -141,7 +141,7 @@ def numeric_column_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numeric_summary(Tables(spark, tables_dir)("demographics"), DEMOGRAPHICS_NUMBERS)
 
 
-# --- reference SQL -------------------------------------------------------------------------------
+# --- the same results as SQL ---------------------------------------------------------------
 # The profiles above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(

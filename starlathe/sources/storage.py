@@ -9,7 +9,7 @@ halfway leaves the previous version in place.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -86,3 +86,23 @@ def replace_table(
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
     return folder
+
+
+def reset_tables(spark: SparkSession, root: str, tables: Mapping[str, T.StructType]) -> None:
+    """Drop and recreate tables: each gets a new, empty version with its declared schema."""
+    for name, schema in tables.items():
+        replace_table(spark, spark.createDataFrame([], schema), root, name)
+
+
+def append_rows(df: DataFrame, root: str, name: str) -> str:
+    """Append ``df`` to an append-only table (a fact): duplicates stay, earlier rows are kept."""
+    path = f"{root}/{name}"
+    df.write.mode("append").parquet(path)
+    return path
+
+
+def reload_table(spark: SparkSession, df: DataFrame, root: str, name: str, truncate: bool = False) -> str:
+    """Insert ``df`` into a versioned table, first emptying it when ``truncate`` is set."""
+    current = None if truncate else read_current(spark, root, name)
+    rows = df if current is None else current.select(*df.columns).unionByName(df)
+    return replace_table(spark, rows, root, name)

@@ -41,7 +41,7 @@ CASES = {
 
 @pytest.mark.parametrize("where", list(table_dirs()))
 @pytest.mark.parametrize("name", list(CASES))
-def test_matches_reference_sql(spark, name, where):
+def test_matches_sql(spark, name, where):
     folder = table_dirs()[where]
     build, sql = CASES[name]
     actual = build(spark, folder).toPandas()
