@@ -327,3 +327,20 @@ FROM activity_log l
 LEFT JOIN song_records s ON s.title = l.song AND s.artist_name = l.artist AND s.duration = l.length
 WHERE l.page = 'NextSong'
 """
+
+USERS_LATEST_SQL = """
+WITH p AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName, lastName, gender, level, ts, sessionId, itemInSession,
+                  row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER)
+                                     ORDER BY ts DESC, sessionId DESC, itemInSession DESC) AS newest
+           FROM activity_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT user_id, firstName AS first_name, lastName AS last_name, gender, level, epoch_ms(ts) AS ts
+FROM p WHERE newest = 1
+"""
+
+TIME_FROM_FACT_SQL = f"""
+WITH f AS ({PLAYS_HASHED_SQL})
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(weekofyear(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday
+FROM f
+"""

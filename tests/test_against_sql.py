@@ -35,6 +35,8 @@ CASES = {
     "users_distinct": (music_star.users_distinct, music_star.USERS_DISTINCT_SQL),
     "users_upserted": (music_star.users_upserted, music_star.USERS_UPSERTED_SQL),
     "time_from_log": (music_star.time_from_log, music_star.TIME_FROM_LOG_SQL),
+    "time_from_fact": (music_star.time_from_fact, music_star.TIME_FROM_FACT_SQL),
+    "users_latest": (music_star.users_latest, music_star.USERS_LATEST_SQL),
     "plays_hashed": (music_star.plays_hashed, music_star.PLAYS_HASHED_SQL),
 }
 
