@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.calendar import date_from_1960
-from starlathe.plans.arrivals import VISAS, city_dimension_from, port_dimension_from
+from starlathe.plans.arrivals import PORT_DIMENSION_SQL, VISAS, city_dimension_from, port_dimension_from
 from starlathe.sources.tables import Tables
 
 
@@ -221,3 +221,36 @@ SELECT visa_code, CASE visa_code WHEN 1 THEN 'Business' WHEN 2 THEN 'Pleasure' W
        avg(CASE WHEN stay = 0 THEN 1.0 ELSE 0.0 END) AS same_day_share
 FROM s GROUP BY visa_code
 """
+
+# City attributes are the same on all of a city's rows, so the distinct attribute rows are the
+# city dimension's (city, state, state_code, total_pop).
+_CITIES_SQL = """
+SELECT DISTINCT city, state, state_code, TRY_CAST(total_population AS INTEGER) AS total_pop FROM demographics
+"""
+
+ARRIVALS_BY_STATE_POPULATION_SQL = f"""
+WITH ports AS ({PORT_DIMENSION_SQL}), cities AS ({_CITIES_SQL}),
+a AS (SELECT DISTINCT upper(p.portstate) AS state_code, r.admnum
+      FROM raw_arrivals r JOIN ports p ON p.id = r.i94port
+      WHERE r.admnum IS NOT NULL AND p.portstate IS NOT NULL),
+n AS (SELECT state_code, count(*) AS arrivals FROM a GROUP BY state_code),
+pop AS (SELECT upper(state_code) AS state_code, CAST(sum(total_pop) AS BIGINT) AS population FROM cities GROUP BY 1)
+SELECT n.state_code, n.arrivals, pop.population,
+       CASE WHEN pop.population IS NULL OR pop.population = 0 THEN NULL
+            ELSE CAST(n.arrivals AS DOUBLE) * 100000 / pop.population END AS arrivals_per_100k
+FROM n LEFT JOIN pop ON pop.state_code = n.state_code
+"""
+
+PORT_CITY_COVERAGE_SQL = f"""
+WITH ports AS ({PORT_DIMENSION_SQL}), cities AS ({_CITIES_SQL}),
+p AS (SELECT DISTINCT id, lower(portcity) AS c, lower(portstate) AS s FROM ports WHERE id IS NOT NULL)
+SELECT 'state_code' AS rule,
+       (SELECT count(DISTINCT id) FROM p WHERE EXISTS
+           (SELECT 1 FROM cities WHERE lower(city) = p.c AND lower(state_code) = p.s)) AS ports_matched,
+       (SELECT count(DISTINCT id) FROM p) AS ports
+UNION ALL
+SELECT 'state_name',
+       (SELECT count(DISTINCT id) FROM p WHERE EXISTS
+           (SELECT 1 FROM cities WHERE lower(city) = p.c AND lower(state) = p.s)),
+       (SELECT count(DISTINCT id) FROM p)
+"""

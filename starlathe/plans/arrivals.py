@@ -236,3 +236,27 @@ def arrivals_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     require(stats["rows"] == clean.count(), "arrivals fact keeps the clean arrivals' row count")
     require(stats["matched"] > 0, "some arrivals matched a demographics city")
     return written
+
+
+# --- the same results as SQL ---------------------------------------------------------------
+# The parsed code lists stated as plain SQL over the input tables (DuckDB dialect), used by the
+# tests.  Outer whitespace is spaces, tabs and carriage returns.
+
+_OUTER = "' ' || chr(9) || chr(13)"
+
+PORT_DIMENSION_SQL = f"""
+WITH s AS (SELECT value, strpos(value, '=') AS eq FROM port_lines),
+p AS (SELECT replace(trim(substr(value, 1, eq - 1), {_OUTER}), '''', '') AS id,
+             trim(replace(substr(value, eq + 1), '''', ''), {_OUTER}) AS label FROM s)
+SELECT id,
+       CASE WHEN strpos(label, ',') > 0 THEN substr(label, 1, strpos(label, ',') - 1) ELSE label END AS portcity,
+       CASE WHEN strpos(label, ',') > 0 THEN trim(substr(label, strpos(label, ',') + 1), {_OUTER}) END AS portstate
+FROM p
+"""
+
+COUNTRY_DIMENSION_SQL = f"""
+WITH s AS (SELECT value, strpos(value, '=') AS eq FROM country_lines)
+SELECT TRY_CAST(trim(substr(value, 1, eq - 1), {_OUTER}) AS INTEGER) AS id,
+       trim(replace(substr(value, eq + 1), '''', ''), {_OUTER}) AS country
+FROM s
+"""

@@ -7,7 +7,7 @@ import pytest
 
 from inputs import duck, table_dirs
 from frames import assert_same_rows
-from starlathe.plans import arrival_reports, catalogue, listening, music_star, quality
+from starlathe.plans import arrival_reports, arrivals, catalogue, listening, music_star, quality
 
 CASES = {
     "top_played_songs": (listening.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
@@ -22,6 +22,12 @@ CASES = {
     "ambiguous_song_matches": (catalogue.ambiguous_song_matches, catalogue.AMBIGUOUS_SONG_MATCHES_SQL),
     "arrivals_by_port_month": (arrival_reports.arrivals_by_port_month, arrival_reports.ARRIVALS_BY_PORT_MONTH_SQL),
     "arrivals_by_country_visa": (arrival_reports.arrivals_by_country_visa, arrival_reports.ARRIVALS_BY_COUNTRY_VISA_SQL),
+    "port_dimension": (arrivals.port_dimension, arrivals.PORT_DIMENSION_SQL),
+    "country_dimension": (arrivals.country_dimension, arrivals.COUNTRY_DIMENSION_SQL),
+    "arrivals_by_state_population": (
+        arrival_reports.arrivals_by_state_population, arrival_reports.ARRIVALS_BY_STATE_POPULATION_SQL
+    ),
+    "port_city_coverage": (arrival_reports.port_city_coverage, arrival_reports.PORT_CITY_COVERAGE_SQL),
     "airports_by_region": (arrival_reports.airports_by_region, arrival_reports.AIRPORTS_BY_REGION_SQL),
     "stay_length_by_visa": (arrival_reports.stay_length_by_visa, arrival_reports.STAY_LENGTH_BY_VISA_SQL),
     "table_row_counts": (quality.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
@@ -41,9 +47,17 @@ CASES = {
 }
 
 
+# Queries whose SQL assumes that all rows of a city agree on its attributes, as the tables
+# promise.  The odd-rows copy breaks that promise, and the city dimension may then take any one
+# of the given values, so the summed population is open there.
+NEEDS_AGREEING_CITY_ROWS = {"arrivals_by_state_population"}
+
+
 @pytest.mark.parametrize("where", list(table_dirs()))
 @pytest.mark.parametrize("name", list(CASES))
 def test_matches_sql(spark, name, where):
+    if where == "odd" and name in NEEDS_AGREEING_CITY_ROWS:
+        pytest.skip("city rows disagree in this copy; the population is one of several allowed sums")
     folder = table_dirs()[where]
     build, sql = CASES[name]
     actual = build(spark, folder).toPandas()
