@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.functions.calendar import date_from_1960
-from starlathe.plans.arrivals import PORT_DIMENSION_SQL, VISAS, city_dimension_from, port_dimension_from
+from starlathe.plans.arrivals import MODES, PORT_DIMENSION_SQL, VISAS, city_dimension_from, port_dimension_from
 from starlathe.sources.tables import Tables
 
 
@@ -25,6 +25,14 @@ def visa_label(code: Column) -> Column:
     return label
 
 
+def mode_label(code: Column) -> Column:
+    """Travel mode name for a numeric mode code; NULL for codes outside the known modes."""
+    label = F.lit(None).cast("string")
+    for number, name in reversed(MODES):
+        label = F.when(code == number, F.lit(name)).otherwise(label)
+    return label
+
+
 def _admission(raw: DataFrame) -> DataFrame:
     """Arrival records that carry an admission number, with it typed as a whole number."""
     return raw.where(F.col("admnum").isNotNull()).withColumn("admnum", F.col("admnum").cast("bigint"))
@@ -150,6 +158,35 @@ def stay_length_by_visa(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stay_length_by_visa_from(Tables(spark, tables_dir)("raw_arrivals"))
 
 
+def arrivals_by_airline_mode_from(raw: DataFrame) -> DataFrame:
+    """Distinct admission numbers per (airline, travel mode), with the mode's label and the
+    airline's share of all arrivals of that mode.
+
+    Both counts are grouped distinct counts; the per-mode totals have one row per mode and are
+    joined back to the per-airline rows.
+    """
+    typed = _admission(raw.select("admnum", "airline", "i94mode")).select(
+        "admnum", "airline", F.col("i94mode").cast("int").alias("mode_code")
+    )
+    per_airline = typed.groupBy("airline", "mode_code").agg(F.count_distinct("admnum").alias("arrivals"))
+    per_mode = typed.groupBy("mode_code").agg(F.count_distinct("admnum").alias("mode_arrivals"))
+    joined = per_airline.join(per_mode, per_airline["mode_code"].eqNullSafe(per_mode["mode_code"])).drop(
+        per_mode["mode_code"]
+    )
+    return joined.select(
+        "airline",
+        "mode_code",
+        mode_label(F.col("mode_code")).alias("mode"),
+        "arrivals",
+        (F.col("arrivals") / F.col("mode_arrivals")).alias("share_of_mode"),
+    )
+
+
+def arrivals_by_airline_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per airline and travel mode, and each airline's share of its mode."""
+    return arrivals_by_airline_mode_from(Tables(spark, tables_dir)("raw_arrivals"))
+
+
 def port_city_coverage_from(ports: DataFrame, cities: DataFrame) -> DataFrame:
     """How many ports find a demographics city when the port's state is compared with the
     cities' two-letter state code, versus with their full state name (both ignoring case).
@@ -254,3 +291,13 @@ SELECT 'state_name',
            (SELECT 1 FROM cities WHERE lower(city) = p.c AND lower(state) = p.s)),
        (SELECT count(DISTINCT id) FROM p)
 """
+
+ARRIVALS_BY_AIRLINE_MODE_SQL = """
+WITH a AS (SELECT airline, CAST(trunc(i94mode) AS INTEGER) AS mode_code, admnum FROM raw_arrivals WHERE admnum IS NOT NULL),
+per_airline AS (SELECT airline, mode_code, count(DISTINCT admnum) AS arrivals FROM a GROUP BY 1, 2),
+per_mode AS (SELECT mode_code, count(DISTINCT admnum) AS mode_arrivals FROM a GROUP BY 1)
+SELECT p.airline, p.mode_code,
+       CASE p.mode_code WHEN 1 THEN 'Air' WHEN 2 THEN 'Sea' WHEN 3 THEN 'Land' WHEN 9 THEN 'Not Reported' END AS mode,
+       p.arrivals, CAST(p.arrivals AS DOUBLE) / m.mode_arrivals AS share_of_mode
+FROM per_airline p JOIN per_mode m ON p.mode_code IS NOT DISTINCT FROM m.mode_code
+"""

@@ -28,6 +28,7 @@ CASES = {
         arrival_reports.arrivals_by_state_population, arrival_reports.ARRIVALS_BY_STATE_POPULATION_SQL
     ),
     "port_city_coverage": (arrival_reports.port_city_coverage, arrival_reports.PORT_CITY_COVERAGE_SQL),
+    "arrivals_by_airline_mode": (arrival_reports.arrivals_by_airline_mode, arrival_reports.ARRIVALS_BY_AIRLINE_MODE_SQL),
     "airports_by_region": (arrival_reports.airports_by_region, arrival_reports.AIRPORTS_BY_REGION_SQL),
     "stay_length_by_visa": (arrival_reports.stay_length_by_visa, arrival_reports.STAY_LENGTH_BY_VISA_SQL),
     "table_row_counts": (quality.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
