@@ -57,16 +57,21 @@ def build_session(
     app: str = "starlathe",
     shuffle_partitions: int = 8,
     checkpoint_dir: str | None = None,
+    driver_memory: str | None = None,
 ) -> SparkSession:
     """A session with the settings the jobs expect: UTC, AQE with skew handling, no web UI, and
     streaming state kept in RocksDB on local disk rather than in executor memory.
 
     ``checkpoint_dir`` names the shared folder for checkpoints and job outputs; it is a static
-    setting, so it can only be given when the session is first built.
+    setting, so it can only be given when the session is first built.  ``driver_memory`` sizes
+    the driver's heap, which on a local master also holds every task; it too only takes effect
+    when the session starts its JVM.
     """
     builder = SparkSession.builder
     if checkpoint_dir:
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
         builder.master(master)
         .appName(app)
