@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.checks import DataQualityError, fail_on_failed, missing_value_report, duplicate_keys, check_report
 from starlathe.operators.dedup import first_and_last, first_per_key, last_per_key, one_per_key
+from starlathe.operators.keys import identity_key
 from starlathe.operators.profile import duplicate_row_count, null_counts, numeric_summary
 from starlathe.operators.upsert import insert_ignore, upsert_columns, upsert_last_write
 from starlathe.plans.arrivals import country_dimension_from, port_dimension_from
@@ -92,3 +93,10 @@ def test_port_and_country_lines_keep_their_quirks(spark):
     countries = spark.createDataFrame([("  582 =  'MEXICO Air Sea, and Not Reported (I-94, no land arrivals)'",)], "value string")
     r = country_dimension_from(countries).first()
     assert r["id"] == 582 and r["country"].startswith("MEXICO Air Sea, and")
+
+
+def test_identity_key_numbers_rows_in_bucket_then_order(spark):
+    df = spark.createDataFrame([(b, o) for b in (2, 1, 3) for o in (5, 4)] + [(None, 9)], "b int, o int")
+    keyed = identity_key(df, "id", F.col("b"), ["o"], seed=100, step=10)
+    got = sorted((r["b"] if r["b"] is not None else -1, r["o"], r["id"]) for r in keyed.collect())
+    assert got == [(-1, 9, 100), (1, 4, 110), (1, 5, 120), (2, 4, 130), (2, 5, 140), (3, 4, 150), (3, 5, 160)]
