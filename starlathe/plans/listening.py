@@ -207,6 +207,47 @@ def weekly_listener_retention(spark: SparkSession, tables_dir: str) -> DataFrame
     ).withColumn("retention", F.col("retained") / F.col("listeners"))
 
 
+def session_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user (integer userId): number of sessions, and the mean and longest gap in seconds
+    between the end of one session and the start of the user's next (sessions ordered by start
+    time, then session id; overlapping sessions give negative gaps).
+
+    Sessions are first reduced to one span per (user, session).  Each span's predecessor is
+    found within (user, start day) slices; the first span of a day takes the latest-starting
+    span of the user's previous non-empty day from a table with one row per (user, day).  A
+    user holding a large share of all sessions is therefore ordered day by day, never in one
+    task, and the per-user summary is a grouped aggregate.
+    """
+    log = Tables(spark, tables_dir)("activity_log")
+    spans = (
+        log.select(user_int().alias("user_id"), "sessionId", "ts")
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "sessionId")
+        .agg(F.min("ts").alias("start_ms"), F.max("ts").alias("end_ms"))
+        .withColumn("day", F.floor(F.col("start_ms") / F.lit(86_400_000)))
+    )
+    in_day = Window.partitionBy("user_id", "day").orderBy("start_ms", "sessionId")
+    with_prev = spans.select(
+        "user_id", "day", "start_ms",
+        F.lag("end_ms").over(in_day).alias("prev_end"),
+    )
+    last_of_day = spans.groupBy("user_id", "day").agg(
+        F.max_by("end_ms", F.struct("start_ms", "sessionId")).alias("last_end")
+    )
+    carried = last_of_day.select(
+        "user_id", "day", F.lag("last_end").over(Window.partitionBy("user_id").orderBy("day")).alias("carried_end")
+    )
+    gaps = with_prev.join(carried, ["user_id", "day"]).select(
+        "user_id",
+        ((F.col("start_ms") - F.coalesce("prev_end", "carried_end")) / F.lit(1000.0)).alias("gap_seconds"),
+    )
+    return gaps.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.avg("gap_seconds").alias("mean_gap_seconds"),
+        F.max("gap_seconds").alias("longest_gap_seconds"),
+    )
+
+
 # --- the same results as SQL ---------------------------------------------------------------
 # The results above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 # Repeated deliveries are whole copies, so DISTINCT over the play key and the used columns keeps
@@ -286,3 +327,12 @@ SELECT a.week_start, count(*) AS listeners, count(b.userId) AS retained, count(b
 FROM w a LEFT JOIN w b ON a.userId = b.userId AND b.week_start = a.week_start + INTERVAL 7 DAY
 GROUP BY a.week_start
 """
+
+SESSION_GAP_SUMMARY_SQL = """
+WITH s AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, sessionId, min(ts) AS start_ms, max(ts) AS end_ms
+           FROM activity_log WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT user_id, (start_ms - lag(end_ms) OVER (PARTITION BY user_id ORDER BY start_ms, sessionId)) / 1000.0 AS gap
+      FROM s)
+SELECT user_id, count(*) AS sessions, avg(gap) AS mean_gap_seconds, max(gap) AS longest_gap_seconds
+FROM g GROUP BY user_id
+"""

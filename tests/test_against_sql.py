@@ -16,6 +16,7 @@ CASES = {
     "daily_active_users": (listening.daily_active_users, listening.DAILY_ACTIVE_USERS_SQL),
     "session_summary": (listening.session_summary, listening.SESSION_SUMMARY_SQL),
     "weekly_listener_retention": (listening.weekly_listener_retention, listening.WEEKLY_LISTENER_RETENTION_SQL),
+    "session_gap_summary": (listening.session_gap_summary, listening.SESSION_GAP_SUMMARY_SQL),
     "user_level_history": (listening.user_level_history, listening.USER_LEVEL_HISTORY_SQL),
     "free_to_paid_upgrades": (listening.free_to_paid_upgrades, listening.FREE_TO_PAID_UPGRADES_SQL),
     "song_match_rate_daily": (catalogue.song_match_rate_daily, catalogue.SONG_MATCH_RATE_DAILY_SQL),
