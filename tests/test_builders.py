@@ -116,3 +116,11 @@ def test_arrival_dates_and_labels(spark):
     assert (first["arrival_month"], first["arrival_day"], first["arrival_year"]) == ("4", "1", "2016")
     assert (first["arrival_dayofweek"], first["arrival_weekofyear"]) == ("Fri", "14")
     assert (third["arrival_dayofweek"], third["arrival_weekofyear"]) == ("Sun", "15")
+
+
+@pytest.mark.parametrize("where", WHERE)
+def test_airport_dimension_keeps_every_record(spark, where):
+    folder = table_dirs()[where]
+    expected = Tables(spark, folder)("airport_codes").select("type", "name", "iso_country", "iso_region", "municipality")
+    got = arrivals.airport_dimension(spark, folder)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
