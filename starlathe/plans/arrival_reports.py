@@ -187,6 +187,46 @@ def arrivals_by_airline_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arrivals_by_airline_mode_from(Tables(spark, tables_dir)("raw_arrivals"))
 
 
+def arrivals_overstay_report_from(raw: DataFrame) -> DataFrame:
+    """Per visa type: arrivals (distinct admission numbers) that have a departure day and a
+    readable admitted-until date (``dtaddto``, MMddyyyy), how many of them left after that date,
+    the share, and the longest overstay in days.
+
+    An admission number that occurs on several records counts as an overstay when any of its
+    records departs late.  The records are first reduced to one row per (visa type, admission
+    number) with the admission's latest departure past its limit; that grouping spreads a visa
+    type holding a large share of arrivals over many tasks, and the per-visa-type totals are a
+    second, small aggregate.
+    """
+    typed = _admission(raw.select("admnum", "visatype", "depdate", "dtaddto")).where(
+        F.col("depdate").isNotNull()
+    )
+    admitted_until = F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")).cast("date")
+    departed = date_from_1960(F.col("depdate").cast("int"))
+    days_over = F.datediff(departed, admitted_until)
+    per_admission = (
+        typed.select("visatype", "admnum", days_over.alias("days_over"))
+        .where(F.col("days_over").isNotNull())
+        .groupBy("visatype", "admnum")
+        .agg(F.max("days_over").alias("days_over"))
+    )
+    late = F.col("days_over") > 0
+    return (
+        per_admission.groupBy("visatype")
+        .agg(
+            F.count(F.lit(1)).alias("arrivals"),
+            F.count(F.when(late, F.lit(1))).alias("overstays"),
+            F.max(F.when(late, F.col("days_over"))).alias("max_days_over"),
+        )
+        .withColumn("overstay_share", F.col("overstays") / F.col("arrivals"))
+    )
+
+
+def arrivals_overstay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrivals per visa type that departed after their admitted-until date, and their share."""
+    return arrivals_overstay_report_from(Tables(spark, tables_dir)("raw_arrivals"))
+
+
 def port_city_coverage_from(ports: DataFrame, cities: DataFrame) -> DataFrame:
     """How many ports find a demographics city when the port's state is compared with the
     cities' two-letter state code, versus with their full state name (both ignoring case).
@@ -301,3 +341,15 @@ SELECT p.airline, p.mode_code,
        p.arrivals, CAST(p.arrivals AS DOUBLE) / m.mode_arrivals AS share_of_mode
 FROM per_airline p JOIN per_mode m ON p.mode_code IS NOT DISTINCT FROM m.mode_code
 """
+
+ARRIVALS_OVERSTAY_REPORT_SQL = """
+WITH r AS (SELECT visatype, CAST(trunc(admnum) AS BIGINT) AS admnum,
+                  (DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER))
+                  - CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS days_over
+           FROM raw_arrivals WHERE admnum IS NOT NULL AND trunc(depdate) <> 0),
+a AS (SELECT visatype, admnum, max(days_over) AS days_over FROM r WHERE days_over IS NOT NULL GROUP BY 1, 2)
+SELECT visatype, count(*) AS arrivals, count(CASE WHEN days_over > 0 THEN 1 END) AS overstays,
+       max(CASE WHEN days_over > 0 THEN days_over END) AS max_days_over,
+       count(CASE WHEN days_over > 0 THEN 1 END) / count(*) AS overstay_share
+FROM a GROUP BY visatype
+"""

@@ -248,6 +248,37 @@ def session_gap_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def paid_conversion_by_cohort(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Per registration month (UTC, first day of the month): users seen, users whose first paid
+    event comes at most ``days`` days after their first event of any kind (users paid from the
+    start count, with zero days), and that share.
+
+    Users are those with an integer userId; a user keeps one registration, so its earliest value
+    is taken.  Users with no registration form the NULL month.  The log is reduced by a grouped
+    aggregate to one row per user (partial aggregation first, so the user holding a tenth of the
+    log adds one row per task before the shuffle); the cohort count is a second, small aggregate.
+    """
+    log = Tables(spark, tables_dir)("activity_log")
+    users = (
+        log.select(user_int().alias("user_id"), "ts", "level", "registration")
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.min(F.when(F.col("level") == "paid", F.col("ts"))).alias("first_paid_ts"),
+            F.min("registration").alias("registration"),
+        )
+    )
+    window_ms = F.lit(days * 86_400_000)
+    converted = F.col("first_paid_ts").isNotNull() & (F.col("first_paid_ts") - F.col("first_ts") <= window_ms)
+    month = F.date_trunc("month", F.timestamp_millis(F.col("registration").cast("bigint"))).cast("date")
+    return (
+        users.groupBy(month.alias("registration_month"))
+        .agg(F.count(F.lit(1)).alias("users"), F.count(F.when(converted, F.lit(1))).alias("converted"))
+        .withColumn("conversion_rate", F.col("converted") / F.col("users"))
+    )
+
+
 # --- the same results as SQL ---------------------------------------------------------------
 # The results above stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 # Repeated deliveries are whole copies, so DISTINCT over the play key and the used columns keeps
@@ -336,3 +367,14 @@ g AS (SELECT user_id, (start_ms - lag(end_ms) OVER (PARTITION BY user_id ORDER B
 SELECT user_id, count(*) AS sessions, avg(gap) AS mean_gap_seconds, max(gap) AS longest_gap_seconds
 FROM g GROUP BY user_id
 """
+
+PAID_CONVERSION_BY_COHORT_SQL = """
+WITH u AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, min(ts) AS first_ts,
+                  min(CASE WHEN level = 'paid' THEN ts END) AS first_paid_ts, min(registration) AS registration
+           FROM activity_log WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', epoch_ms(CAST(trunc(registration) AS BIGINT))) AS DATE) AS registration_month,
+       count(*) AS users,  -- 2592000000 ms is 30 days
+       count(CASE WHEN first_paid_ts - first_ts <= 2592000000 THEN 1 END) AS converted,
+       count(CASE WHEN first_paid_ts - first_ts <= 2592000000 THEN 1 END) / count(*) AS conversion_rate
+FROM u GROUP BY 1
+"""

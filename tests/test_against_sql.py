@@ -17,6 +17,7 @@ CASES = {
     "session_summary": (listening.session_summary, listening.SESSION_SUMMARY_SQL),
     "weekly_listener_retention": (listening.weekly_listener_retention, listening.WEEKLY_LISTENER_RETENTION_SQL),
     "session_gap_summary": (listening.session_gap_summary, listening.SESSION_GAP_SUMMARY_SQL),
+    "paid_conversion_by_cohort": (listening.paid_conversion_by_cohort, listening.PAID_CONVERSION_BY_COHORT_SQL),
     "user_level_history": (listening.user_level_history, listening.USER_LEVEL_HISTORY_SQL),
     "free_to_paid_upgrades": (listening.free_to_paid_upgrades, listening.FREE_TO_PAID_UPGRADES_SQL),
     "song_match_rate_daily": (catalogue.song_match_rate_daily, catalogue.SONG_MATCH_RATE_DAILY_SQL),
@@ -30,6 +31,7 @@ CASES = {
     ),
     "port_city_coverage": (arrival_reports.port_city_coverage, arrival_reports.PORT_CITY_COVERAGE_SQL),
     "arrivals_by_airline_mode": (arrival_reports.arrivals_by_airline_mode, arrival_reports.ARRIVALS_BY_AIRLINE_MODE_SQL),
+    "arrivals_overstay_report": (arrival_reports.arrivals_overstay_report, arrival_reports.ARRIVALS_OVERSTAY_REPORT_SQL),
     "airports_by_region": (arrival_reports.airports_by_region, arrival_reports.AIRPORTS_BY_REGION_SQL),
     "stay_length_by_visa": (arrival_reports.stay_length_by_visa, arrival_reports.STAY_LENGTH_BY_VISA_SQL),
     "table_row_counts": (quality.table_row_counts, quality.TABLE_ROW_COUNTS_SQL),
