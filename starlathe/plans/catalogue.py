@@ -41,8 +41,40 @@ def ambiguous_song_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def artist_catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per artist name as logged in plays: plays, plays that a catalogue record matches exactly
+    on title, artist name and duration, and the catalogue's distinct song ids under that name.
+
+    Plays with no artist name form one NULL row, which no catalogue record can match.  Both
+    sides are aggregated to one row per artist before they meet, so an artist holding most
+    plays costs one partial row per task, and the final join is between two small tables.
+    """
+    t = Tables(spark, tables_dir)
+    records = t("song_records")
+    keys = records.select("title", "artist_name", "duration").distinct().withColumn("hit", F.lit(1))
+    play = plays(t("activity_log")).select("song", "artist", "length")
+    per_artist = (
+        play.join(
+            keys,
+            (play["song"] == keys["title"]) & (play["artist"] == keys["artist_name"]) & (play["length"] == keys["duration"]),
+            "left",
+        )
+        .groupBy("artist")
+        .agg(F.count(F.lit(1)).alias("plays"), F.count("hit").alias("matched_plays"))
+    )
+    songs = (
+        records.where(F.col("artist_name").isNotNull())
+        .groupBy(F.col("artist_name").alias("artist"))
+        .agg(F.count_distinct("song_id").alias("catalogue_songs"))
+    )
+    return (
+        per_artist.join(songs, "artist", "left")
+        .select("artist", "plays", "matched_plays", F.coalesce("catalogue_songs", F.lit(0)).alias("catalogue_songs"))
+    )
+
+
 # --- the same results as SQL ---------------------------------------------------------------
-# The two reports stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
+# The reports stated as plain SQL over the input tables (DuckDB dialect), used by the tests.
 
 SONG_MATCH_RATE_DAILY_SQL = """
 WITH p AS (SELECT CAST(epoch_ms(l.ts) AS DATE) AS day,
@@ -59,3 +91,16 @@ SELECT title, artist_name, duration, count(DISTINCT song_id) AS song_ids, count(
 FROM song_records WHERE song_id IS NOT NULL
 GROUP BY title, artist_name, duration HAVING count(DISTINCT song_id) >= 2
 """
+
+ARTIST_CATALOGUE_COVERAGE_SQL = """
+WITH p AS (SELECT l.artist,
+                  EXISTS (SELECT 1 FROM song_records s
+                          WHERE s.title = l.song AND s.artist_name = l.artist AND s.duration = l.length) AS matched
+           FROM activity_log l WHERE l.page = 'NextSong'),
+     c AS (SELECT artist_name, count(DISTINCT song_id) AS catalogue_songs
+           FROM song_records WHERE artist_name IS NOT NULL GROUP BY artist_name)
+SELECT p.artist, count(*) AS plays, count(*) FILTER (WHERE matched) AS matched_plays,
+       coalesce(any_value(c.catalogue_songs), 0) AS catalogue_songs
+FROM p LEFT JOIN c ON c.artist_name = p.artist
+GROUP BY p.artist
+"""

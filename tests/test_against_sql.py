@@ -21,6 +21,7 @@ CASES = {
     "user_level_history": (listening.user_level_history, listening.USER_LEVEL_HISTORY_SQL),
     "free_to_paid_upgrades": (listening.free_to_paid_upgrades, listening.FREE_TO_PAID_UPGRADES_SQL),
     "song_match_rate_daily": (catalogue.song_match_rate_daily, catalogue.SONG_MATCH_RATE_DAILY_SQL),
+    "artist_catalogue_coverage": (catalogue.artist_catalogue_coverage, catalogue.ARTIST_CATALOGUE_COVERAGE_SQL),
     "ambiguous_song_matches": (catalogue.ambiguous_song_matches, catalogue.AMBIGUOUS_SONG_MATCHES_SQL),
     "arrivals_by_port_month": (arrival_reports.arrivals_by_port_month, arrival_reports.ARRIVALS_BY_PORT_MONTH_SQL),
     "arrivals_by_country_visa": (arrival_reports.arrivals_by_country_visa, arrival_reports.ARRIVALS_BY_COUNTRY_VISA_SQL),
