@@ -1,9 +1,10 @@
 """Line deduplication by winnowing: runs of lines that repeat an earlier place are deleted.
 
-Every line is hashed, and of each window of lines the smallest hash is kept as a fingerprint, so any
-repeated run as long as a window shares a fingerprint with the place it repeats.  A fingerprint's
-later places are joined with its first place, and each match is extended line by line both ways.
-What is long enough is deleted.  Runs longer than the reach of one match are covered by several.
+Every line is hashed, and so are all runs of a few lines.  Of each window of such runs the one with
+the smallest hash is kept as a fingerprint, so any repetition that fills a window is sure to share a
+fingerprint with the place it repeats.  A fingerprint's later places are joined with its first one,
+each match is extended line by line both ways, and what it covers is deleted.  Longer repetitions
+are covered by several matches.
 
 A deleted line always has an equal line at an earlier place, so the first copy of every line stays.
 """
@@ -13,23 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LINE = "struct<a: bigint, b: int>"
-
-
-def _words(line: Column) -> Column:
-    return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-
-
-def _window_minima(hashes: Column, words: Column, window: int, long_line: int) -> Column:
-    """The places whose hash is the smallest of some window, and those of long lines."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - window + 1, F.lit(1)))
-
-    def smallest(start: Column) -> Column:
-        lines = F.slice(hashes, start, F.lit(window))
-        return start + F.array_position(lines, F.array_min(lines)).cast("int") - 1
-
+def _fingerprints(hashes: Column, words: Column, lines: int, window: int, long_line: int) -> Column:
+    """``(at, size, key)`` of the runs of ``lines`` lines that are the smallest of some window, and of
+    each long line."""
+    runs = F.transform(
+        F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: i + lines - 1 <= F.size(hashes)),
+        lambda i: F.struct(*(f(F.slice(hashes, i, F.lit(lines))).alias(n) for f, n in ((F.xxhash64, "a"), (F.hash, "b"))), i.alias("at")),
+    )
+    smallest = F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(runs) - window + 1, F.lit(1))), lambda i: F.array_min(F.slice(runs, i, F.lit(window)))
+    )
+    of_runs = F.transform(
+        F.array_distinct(F.filter(smallest, lambda run: run.isNotNull())),
+        lambda run: F.struct(run["at"].alias("at"), F.lit(lines).alias("size"), F.struct(run["a"].alias("a"), run["b"].alias("b")).alias("key")),
+    )
     long_places = F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: F.get(words, i - 1) >= long_line)
-    return F.array_union(F.transform(starts, smallest), long_places)
+    of_lines = F.transform(long_places, lambda i: F.struct(i.alias("at"), F.lit(1).alias("size"), F.get(hashes, i - 1).alias("key")))
+    return F.concat(of_runs, of_lines)
 
 
 def _equal_lines(left: Column, right: Column) -> Column:
@@ -39,67 +40,60 @@ def _equal_lines(left: Column, right: Column) -> Column:
     return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, size).cast("int")
 
 
-def repeated_runs(documents: DataFrame, window: int = 4, long_line: int = 50) -> DataFrame:
+def repeated_runs(documents: DataFrame, lines: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
     """``(doc_id, runs)``: for each document with repetitions, the runs of lines (from 0, end
     exclusive, blank lines not counted) that repeat an earlier place."""
-    lines = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
+    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
     hashed = (
-        documents.where("text is not null and doc_id is not null").select("doc_id", lines.alias("lines"))
+        documents.where("text is not null and doc_id is not null").select("doc_id", filled.alias("lines")).where(F.size("lines") > 0)
         .select(
             "doc_id", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"))).alias("hashes"),
             F.transform("lines", _words).alias("words"),
         )
-        .where(F.size("hashes") > 0)
     )
-    reach = window - 1
-    at = F.col("at")
+    reach = lines + window
+    first_before = F.greatest(F.col("at") - reach, F.lit(1))
     places = (
-        hashed.select("*", F.explode(_window_minima(F.col("hashes"), F.col("words"), window, long_line)).alias("at"))
+        hashed.select("doc_id", "hashes", F.inline(_fingerprints(F.col("hashes"), F.col("words"), lines, window, long_line)))
         .select(
-            "doc_id", "at", F.get("hashes", at - 1).alias("line"), F.get("words", at - 1).alias("line_words"),
-            F.reverse(F.slice("hashes", F.greatest(at - reach, F.lit(1)), F.least(at - 1, F.lit(reach)))).alias("before"),
-            F.slice("hashes", at + 1, F.lit(reach)).alias("after"),
-            F.reverse(F.slice("words", F.greatest(at - reach, F.lit(1)), F.least(at - 1, F.lit(reach)))).alias("words_before"),
-            F.slice("words", at + 1, F.lit(reach)).alias("words_after"),
+            "doc_id", "at", "size", "key", F.reverse(F.slice("hashes", first_before, F.col("at") - first_before)).alias("before"),
+            F.slice("hashes", F.col("at") + F.col("size"), F.lit(reach)).alias("after"),
         )
     )
     place = F.struct("doc_id", "at", "before", "after")
-    firsts = places.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("line", "first")
-    matches = places.join(firsts, "line").where(F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))
-    total = lambda words, n: F.aggregate(F.slice(words, F.lit(1), n), F.lit(0), lambda a, b: a + b)
-    back, forth = F.col("back"), F.col("forth")
-    runs = (
-        matches.withColumns({"back": _equal_lines(F.col("before"), F.col("first.before")), "forth": _equal_lines(F.col("after"), F.col("first.after"))})
-        .where((back + forth + 1 >= window) | (F.col("line_words") + total("words_before", back) + total("words_after", forth) >= long_line))
-        .select("doc_id", F.struct((at - 1 - back).alias("first"), (at + forth).alias("end")).alias("run"))
-    )
+    firsts = places.groupBy("key", "size").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    matches = places.join(firsts, ["key", "size"]).where(F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))
+    start = F.col("at") - 1 - _equal_lines(F.col("before"), F.col("first.before"))
+    end = F.col("at") - 1 + F.col("size") + _equal_lines(F.col("after"), F.col("first.after"))
+    runs = matches.select("doc_id", F.struct(start.alias("first"), end.alias("end")).alias("run"))
     return runs.groupBy("doc_id").agg(F.array_sort(F.collect_set("run")).alias("runs"))
 
 
-def delete_repeats(documents: DataFrame, window: int = 4, long_line: int = 50) -> DataFrame:
+def delete_repeats(documents: DataFrame, lines: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
     """Delete runs of lines that repeat an earlier place, in the same document or one with a smaller
     ``doc_id``; adds ``n_lines`` and ``n_deleted``, the document's lines and how many are deleted.
 
-    A run is deleted if it has ``window`` lines, or ``long_line`` words.  Runs are compared line for
-    line, blank lines aside; these are never deleted.  A null text stays null and has no lines; a
+    Any run of ``lines + window - 1`` lines or more that repeats one place is found, and any single
+    line of ``long_line`` words; no run below ``lines`` lines is deleted but for such a line.  Blank
+    lines don't count and are never deleted.  A null text stays null and has no lines; a
     document may become empty.  Rows that repeat a ``doc_id`` are taken as one document each and get
     the same lines deleted; other columns stay.  Input columns named like the added ones are
     replaced.
     """
     rows = documents.drop("n_lines", "n_deleted")
-    runs = repeated_runs(documents, window, long_line).withColumnRenamed("runs", "_runs")
-    lines = F.split("text", "\n")
-    every = F.sequence(F.lit(0), F.size(lines) - 1)
-    filled = F.filter(every, lambda i: F.trim(F.get(lines, i)) != "")
+    runs = repeated_runs(documents, lines, window, long_line).withColumnRenamed("runs", "_runs")
+    split = F.split("text", "\n")
+    every = F.sequence(F.lit(0), F.size(split) - 1)
+    filled = F.filter(every, lambda i: F.trim(F.get(split, i)) != "")
     deleted = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["end"] - 1))))
     joined = (
         rows.join(runs, "doc_id", "left")
         .withColumn("_deleted", F.transform(deleted, lambda i: F.get(filled, i)))
-        .withColumn("_kept", F.array_join(F.transform(F.array_except(every, F.col("_deleted")), lambda i: F.get(lines, i)), "\n"))
+        .withColumn("_kept", F.array_join(F.transform(F.array_except(every, F.col("_deleted")), lambda i: F.get(split, i)), "\n"))
     )
     text = F.coalesce("_kept", "text").alias("text")
     return joined.select(
         *[text if c == "text" else F.col(c) for c in rows.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("_deleted"), F.lit(0)).cast("long").alias("n_deleted"),
     )

@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ OTHER_ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 COUNTED = 0.3
 COMMON = 40  # documents from which on a shingle is common
 MOST_COMMON = 1_000_000  # common shingles that are told to all tasks: 4 bytes each
-PAIRS_PER_ROW = 8  # candidate pairs for each row of a list from which on lists are not multiplied out
+PAIRS_PER_ROW = 30  # candidate pairs for each row of a list from which on lists are not multiplied out
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -108,11 +109,11 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def sketch(text: str) -> tuple:
         found = shingles(text, words)
-        count = len(found) + percent * -len(found) // 100 + 1 if len(found) else 0
+        first_few = len(found) + percent * -len(found) // 100 + 1 if len(found) else 0
         late = np.isin(_short(found[:np.searchsorted(found, np.uint64(int(COUNTED * 2**64)))]), common.value)
         late = np.concatenate([late, np.zeros(len(found) - len(late), bool)])
-        first = np.concatenate([found[~late][:count], found[late]])[:count]
-        others = [_short(np.sort(_mix(found * order))[:count]).view(np.int32) for order in OTHER_ORDERS]
+        first = np.concatenate([found[~late][:first_few], found[late]])[:first_few]
+        others = [_short(np.sort(_mix(found * order))[:first_few]).view(np.int32) for order in OTHER_ORDERS]
         return len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), first.view(np.int64), *others
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,17 +163,21 @@ def _links(lists: DataFrame, sketches: DataFrame, documents: DataFrame, words: i
     """``(id, component)`` of all texts that are linked, from lists ``(shingle, id, size)``."""
     spark = lists.sparkSession
     links = groups = None
-    for turn in range(64):
+    before = float("inf")
+    for turn in count():
         rows = lists.withColumn("group", F.col("id"))
         if groups is not None:
             rows = lists.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
         of_group = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"))
         open_lists = of_group.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("done")).where("n * n > done")
-        rows = stored(rows.join(open_lists.select("shingle", "n"), "shingle"), "open-lists")
-        work = open_lists.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("done")) / 2).alias("pairs")).first()
+        open_pairs = (F.col("n") - F.col("done") / F.col("n")) / 2  # for each row of a list
+        rows = stored(rows.join(open_lists.withColumn("pairs", open_pairs).select("shingle", "pairs"), "shingle"), "open-lists")
+        work = rows.agg(F.count("*").alias("rows"), F.sum("pairs").alias("pairs")).first()
         if not work["rows"]:
             break
-        last = work["pairs"] <= PAIRS_PER_ROW * work["rows"]
+        # Multiply out what is short, and what a turn has hardly shortened: texts that aren't alike.
+        last = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > 0.7 * before
+        before = work["pairs"]
         one = F.struct("id", "size", "group")
         others = rows if last else rows.groupBy("shingle").agg(F.min_by(one, F.xxhash64("id", F.lit(turn))).alias("one")).select("shingle", "one.*")
         pairs = rows.join(others.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "group")]), "shingle")

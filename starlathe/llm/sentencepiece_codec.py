@@ -91,22 +91,26 @@ class Codec:
         read so far."""
         source, mark = text.encode(), self.space.encode()
         out, read = bytearray(), []
-        at, after_space = 0, self.squeeze
+        at, after_space, begun = 0, self.squeeze, False
         while at < len(source):
+            leading = False
             if run := self.map.untouched(source, at):
                 piece = run
                 read_by = range(at, at + len(run))
                 size = len(run)
             else:
                 piece, size = self.map.longest(source, at) or self._character(source, at)
+                leading = self.squeeze and piece == b" "
                 if after_space:
                     piece = piece.lstrip(b" ")
                 after_space = after_space if not piece else self.squeeze and piece.endswith(b" ")
                 piece = piece.replace(b" ", mark)
                 read_by = [at] * len(piece)
-            if piece and not out and self.dummy_prefix:
-                out += mark
-                read += [at] * len(mark)
+            if not begun and not leading:
+                begun = True
+                if self.dummy_prefix:
+                    out += mark
+                    read += [at] * len(mark)
             if run:
                 after_space = False
             out += piece

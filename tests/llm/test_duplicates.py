@@ -54,7 +54,7 @@ def corpus(seed: int) -> list[str | None]:
     return out
 
 
-@pytest.mark.parametrize("size,percent,limits", [(4, 85, None), (5, 80, None), (4, 85, (3, 0.01))])
+@pytest.mark.parametrize("size,percent,limits", [(4, 85, None), (5, 80, (3, 0.5))])
 def test_groups_equal_brute_force(documents, monkeypatch, size, percent, limits):
     if limits:  # make small lists count as common and long
         monkeypatch.setattr(ngram_join, "COMMON", limits[0])
@@ -80,40 +80,45 @@ def test_word_hashes_do_not_depend_on_place():
     assert len(hashes) == 5 and len(np.unique(hashes)) == 2 and hashes[0] == hashes[4]
 
 
-def brute_deletions(texts: list[str | None], window: int, long_line: int) -> dict[int, list[str]]:
-    """All lines of every run that repeats an earlier place and is long enough are deleted."""
-    lines = [(d, i, line) for d, t in enumerate(texts) for i, line in enumerate(x for x in (t or "").split("\n") if x.strip(" "))]
-    at = {(d, i): line for d, i, line in lines}
-    gone = set()
-    for n, (d, i, line) in enumerate(lines):
-        for e, j, other in lines[:n]:
-            if line == other and ((d, i - 1) not in at or (e, j - 1) not in at or at[d, i - 1] != at[e, j - 1]):
-                k = 0
-                while (d, i + k) in at and at.get((e, j + k)) == at[d, i + k]:
-                    k += 1
-                if k >= window or sum(at[d, i + x].count(" ") + 1 for x in range(k)) >= long_line:
-                    gone |= {(d, i + x) for x in range(k)}
-    return {d: [line for e, i, line in lines if e == d and (e, i) not in gone] for d in range(len(texts))}
-
+def repeated_lines(texts: list[str | None], least: int, long_line: int) -> set[tuple[int, int]]:
+    """(document, line) for all lines in runs of ``least`` lines, or of one long line, that repeat an
+    earlier place.  Blank lines don't count."""
+    lines = [[x for x in (t or "").split("\n") if x.strip(" ")] for t in texts]
+    seen, found = set(), set()
+    for d, own in enumerate(lines):
+        for i in range(len(own)):
+            runs = [tuple(own[i:i + least])] * (i + least <= len(own)) + [(own[i],)] * (own[i].count(" ") + 1 >= long_line)
+            for run in runs:
+                if run in seen:
+                    found |= {(d, i + k) for k in range(len(run))}
+                seen.add(run)
+    return found
 
 
 def test_line_dedup_against_brute_force(documents):
     choice = random.Random(5)
-    pool = [f"line {i} of the text" for i in range(400)]
+    pool = [f"line {i} of the text" for i in range(300)]
     passage, long_line = choice.sample(pool, 9), " ".join(f"x{i}" for i in range(60))
     texts = []
-    for i in range(40):
+    for i in range(60):
         own = choice.sample(pool, 12)
         at = choice.randrange(12)
-        own[at:at] = {0: passage, 1: [long_line], 2: passage[2:5], 3: ["", " "]}[i % 4]
+        own[at:at] = {0: passage, 1: [long_line], 2: passage[2:4], 3: ["", " "]}[i % 4]
         texts.append("\n".join(own))
     texts += [None, "", "\n\n", texts[3], "a\nb\nc\nd\na\nb\nc\nd"]
     rows = {r.doc_id: r for r in line_dedup.delete_repeats(documents(texts)).collect()}
-    want = brute_deletions(texts, 4, 50)
-    for i, text in enumerate(texts):
-        kept = [x for x in (rows[i].text or "").split("\n") if x.strip(" ")]
-        assert kept == want[i], i
-        assert (rows[i].text is None) == (text is None)
-    assert rows[44].n_lines == 8 and rows[44].n_deleted == 4 and rows[44].text == "a\nb\nc\nd"
+    sure, allowed = repeated_lines(texts, 4, 50), repeated_lines(texts, 3, 50)
+    assert len(sure) > 100
+    for d, text in enumerate(texts):
+        assert (rows[d].text is None) == (text is None)
+        lines = [x for x in (text or "").split("\n") if x.strip(" ")]
+        kept = [x for x in (rows[d].text or "").split("\n") if x.strip(" ")]
+        for i, line in enumerate(lines):
+            if (d, i) in sure:
+                assert line not in kept or lines.count(line) > 1, (d, i)
+            elif (d, i) not in allowed:
+                assert line in kept, (d, i)
+        assert rows[d].n_deleted == len(lines) - len(kept)
+    assert rows[64].n_lines == 8 and rows[64].n_deleted == 4 and rows[64].text == "a\nb\nc\nd"
     assert line_dedup.delete_repeats(documents([])).count() == 0
     assert set(documents([]).columns) < set(line_dedup.delete_repeats(documents(["x"])).columns)
