@@ -57,7 +57,7 @@ def test_index_recall_and_scores(spark):
     found = by_query(permutation_index.top_k(table(spark, x), F.col("id") % 200 == 0, k=20).collect())
     recall = np.mean([len({i for i, _ in found[q]} & {i for i, _ in want[q]}) / 20 for q in want])
     assert recall >= 0.9
-    assert found[200] == want[200]  # the smallest ids of equal vectors
+    assert [i for i, _ in found[200]] == [100, *range(101, 120)]  # the smallest ids of equal vectors
     assert all(abs(score - x[q] @ x[i]) < 1e-9 for q, near in found.items() for i, score in near)
 
 
