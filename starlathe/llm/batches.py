@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +48,7 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def any_of(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a | b, conditions, F.lit(False))
-
-
-def fresh(name: str) -> str:
-    """A column name that no input column has."""
-    return f"_{name}_{uuid.uuid4().hex[:8]}"
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once for each row.  Without this, an expression that
+    is used inside a function over an array is computed again for every element."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starlathe.llm.batches import let
+
 def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
 
@@ -21,13 +23,13 @@ def _words(line: Column) -> Column:
 def _fingerprints(hashes: Column, words: Column, lines: int, window: int, long_line: int) -> Column:
     """``(at, size, key)`` of the runs of ``lines`` lines that are the smallest of some window, and of
     each long line."""
-    runs = F.transform(
+    each_run = F.transform(
         F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: i + lines - 1 <= F.size(hashes)),
         lambda i: F.struct(*(f(F.slice(hashes, i, F.lit(lines))).alias(n) for f, n in ((F.xxhash64, "a"), (F.hash, "b"))), i.alias("at")),
     )
-    smallest = F.transform(
+    smallest = let(each_run, lambda runs: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(runs) - window + 1, F.lit(1))), lambda i: F.array_min(F.slice(runs, i, F.lit(window)))
-    )
+    ))
     of_runs = F.transform(
         F.array_distinct(F.filter(smallest, lambda run: run.isNotNull())),
         lambda run: F.struct(run["at"].alias("at"), F.lit(lines).alias("size"), F.struct(run["a"].alias("a"), run["b"].alias("b")).alias("key")),
@@ -58,7 +60,7 @@ def repeated_runs(documents: DataFrame, lines: int = 3, window: int = 2, long_li
     reach = lines + window
     first_before = F.greatest(F.col("at") - reach, F.lit(1))
     places = (
-        hashed.select("doc_id", "hashes", F.inline(_fingerprints(F.col("hashes"), F.col("words"), lines, window, long_line)))
+        hashed.select("doc_id", "hashes", F.inline(let(F.col("hashes"), lambda h: let(F.col("words"), lambda w: _fingerprints(h, w, lines, window, long_line)))))
         .select(
             "doc_id", "at", "size", "key", F.reverse(F.slice("hashes", first_before, F.col("at") - first_before)).alias("before"),
             F.slice("hashes", F.col("at") + F.col("size"), F.lit(reach)).alias("after"),
@@ -86,18 +88,22 @@ def delete_repeats(documents: DataFrame, lines: int = 3, window: int = 2, long_l
     """
     rows = documents.drop("n_lines", "n_deleted")
     runs = repeated_runs(documents, lines, window, long_line).withColumnRenamed("runs", "_runs")
-    split = F.split("text", "\n")
-    every = F.sequence(F.lit(0), F.size(split) - 1)
-    filled = F.filter(every, lambda i: F.trim(F.get(split, i)) != "")
     deleted = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["end"] - 1))))
-    joined = (
-        rows.join(runs, "doc_id", "left")
-        .withColumn("_deleted", F.transform(deleted, lambda i: F.get(filled, i)))
-        .withColumn("_kept", F.array_join(F.transform(F.array_except(every, F.col("_deleted")), lambda i: F.get(split, i)), "\n"))
-    )
-    text = F.coalesce("_kept", "text").alias("text")
+    changed = F.when(F.col("_runs").isNotNull(), let(F.split("text", "\n"), lambda lines: let(deleted, lambda gone: _without(lines, gone))))
+    joined = rows.join(runs, "doc_id", "left").withColumn("_changed", changed)
+    text = F.coalesce("_changed.text", "text").alias("text")
+    n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
     return joined.select(
         *[text if c == "text" else F.col(c) for c in rows.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("_deleted"), F.lit(0)).cast("long").alias("n_deleted"),
+        F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"), F.coalesce("_changed.n", F.lit(0)).cast("long").alias("n_deleted"),
     )
+
+
+def _without(lines: Column, gone: Column) -> Column:
+    """The text without the lines numbered by ``gone``, which does not count blank ones, and how
+    many these are."""
+    every = F.sequence(F.lit(0), F.size(lines) - 1)
+    filled = F.filter(every, lambda i: F.trim(F.get(lines, i)) != "")
+    places = let(filled, lambda numbers: F.transform(gone, lambda i: F.get(numbers, i)))
+    kept = F.transform(F.array_except(every, places), lambda i: F.get(lines, i))
+    return F.struct(F.array_join(kept, "\n").alias("text"), F.size(gone).alias("n"))
