@@ -57,13 +57,13 @@ def check_report(spark: SparkSession, rows: Sequence[tuple[str, int | None, int,
 
 
 def check_non_empty(df: DataFrame, name: str) -> tuple[str, int, int, str]:
-    """A report row saying whether ``df`` has a row; reads at most one row of it."""
-    return (name, df.limit(1).count(), 1, ">=")
+    """A report row with the row count of ``df``, which must be at least one."""
+    return (name, df.count(), 1, ">=")
 
 
-def check_count_preserved(before: DataFrame, after: DataFrame, name: str) -> tuple[str, int, int, str]:
+def check_count_preserved(before: int, after: int, name: str) -> tuple[str, int, int, str]:
     """A report row saying whether a step kept the row count (no join fan-out, no loss)."""
-    return (name, after.count(), before.count(), "=")
+    return (name, after, before, "=")
 
 
 def evaluate_checks(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
@@ -105,6 +105,14 @@ def missing_value_report(df: DataFrame, required: Sequence[str], blank_is_missin
     return report.withColumn("passed", F.col("missing") == 0)
 
 
+def require_keys(df: DataFrame, keys: Sequence[str], table_name: str) -> None:
+    """Raise :class:`DataQualityError` if a key of ``df`` is NULL in part or occurs twice.  Only the
+    key columns are read."""
+    missing = reduce(lambda a, b: a | b, (F.col(f"`{k}`").isNull() for k in keys))
+    counted = df.groupBy(*keys).count().where(missing | (F.col("count") > 1))
+    require(counted.isEmpty(), f"{table_name} has a NULL or repeated key, nothing written")
+
+
 def key_text(df: DataFrame, key: str) -> Column:
     """A key column as text; floating-point keys holding whole numbers are written without a
     fraction or exponent."""

@@ -21,7 +21,7 @@ def identity_key(
     A single ordered window over the whole table would run in one task.  Instead rows are
     numbered within each bucket (for example the hour of an event), and each bucket's starting
     offset comes from a running total of the per-bucket counts.  That count table has one row per
-    bucket, so it is small and is joined back with a broadcast; the numbering itself runs in
+    bucket and is joined back; the numbering itself runs in
     parallel over the buckets.
     """
     keyed = df.withColumn("__bucket", bucket)
@@ -29,7 +29,7 @@ def identity_key(
     running = Window.orderBy(F.col("__bucket").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__bucket", F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__bucket").orderBy(*order)
-    numbered = keyed.join(F.broadcast(offsets), keyed["__bucket"].eqNullSafe(offsets["__bucket"])).drop(
+    numbered = keyed.join(offsets, keyed["__bucket"].eqNullSafe(offsets["__bucket"])).drop(
         offsets["__bucket"]
     )
     position = F.col("__offset") + F.row_number().over(within) - 1

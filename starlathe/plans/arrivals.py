@@ -199,12 +199,11 @@ def arrivals_fact_from(clean: DataFrame, ports: DataFrame, cities: DataFrame) ->
         ),
         ["city_key", "state_key"],
     )
-    with_port = clean.join(port, clean["i94port"] == port["id"], "left").drop("id")
-    with_city = with_port.join(
-        city,
-        (F.lower(with_port["portcity"]) == city["city_key"]) & (F.lower(with_port["portstate"]) == city["state_key"]),
-        "left",
+    # Ports meet cities first, both small, so the arrivals are joined once.
+    port_city = port.join(
+        city, (F.lower(port["portcity"]) == city["city_key"]) & (F.lower(port["portstate"]) == city["state_key"]), "left"
     )
+    with_city = clean.join(port_city, clean["i94port"] == port_city["id"], "left")
     return with_city.select(
         *CLEAN_COLUMNS,
         "portcity",
@@ -229,7 +228,7 @@ def arrivals_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     clean = written_clean_arrivals(spark, t("raw_arrivals"), f"{root}/clean")
     fact = arrivals_fact_from(clean, port_dimension_from(t("port_lines")), city_dimension_from(t("demographics")))
     path = write_parquet(fact, f"{root}/fact", partition_by=["arrival_year", "arrival_month"])
-    written = spark.read.parquet(path).select(*fact.columns)
+    written = spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
     stats = written.agg(
         F.count(F.lit(1)).alias("rows"), F.count("total_pop").alias("matched")
     ).first()

@@ -27,8 +27,8 @@ def plays(log: DataFrame) -> DataFrame:
 
 def unique_events(log: DataFrame) -> DataFrame:
     """One row per (sessionId, itemInSession): repeated deliveries are identical copies, so any
-    one of them stands for the event.  A grouped aggregate, so copies are merged map-side."""
-    return log.dropDuplicates(PLAY_KEY)
+    one of them stands for the event.  Whole rows are compared, which Spark can do by hashing."""
+    return log.distinct()
 
 
 def user_int(col: str = "userId") -> Column:

@@ -133,7 +133,7 @@ def level_runs(log: DataFrame) -> DataFrame:
     order = F.struct("ts", "sessionId", "itemInSession")
     in_slice = Window.partitionBy("user_id", "slice").orderBy("ts", "sessionId", "itemInSession")
     with_prev = events.select(
-        "user_id", "slice", "level", "ts",
+        "user_id", "slice", "level", "ts", "sessionId", "itemInSession",
         F.lag("level").over(in_slice).alias("prev_level"),
         (F.row_number().over(in_slice) == 1).alias("first_in_slice"),
     )
@@ -145,36 +145,35 @@ def level_runs(log: DataFrame) -> DataFrame:
     starts = (
         with_prev.join(slice_prev, ["user_id", "slice"], "left")
         .select(
-            "user_id", "level", "ts",
+            "user_id", "level", "ts", "sessionId", "itemInSession",
             F.when(F.col("first_in_slice"), F.col("carried_level")).otherwise(F.col("prev_level")).alias("before"),
         )
         .where(F.col("before").isNull() | (F.col("before") != F.col("level")))
     )
-    runs = Window.partitionBy("user_id").orderBy("ts")
+    runs = Window.partitionBy("user_id").orderBy("ts", "sessionId", "itemInSession")
     valid_from = ts_millis()
     return starts.select(
         "user_id",
         "level",
         valid_from.alias("valid_from"),
         F.lead(valid_from).over(runs).alias("valid_to"),
+        F.lag("level").over(runs).alias("previous_level"),
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
 def user_level_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of each user's subscription level, one row per uninterrupted run."""
-    return level_runs(Tables(spark, tables_dir)("activity_log"))
+    return level_runs(Tables(spark, tables_dir)("activity_log")).drop("previous_level")
 
 
 def free_to_paid_upgrades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users with at least one free run directly followed by a paid run: first upgrade time,
     number of upgrades and downgrades, and current level."""
     runs = level_runs(Tables(spark, tables_dir)("activity_log"))
-    w = Window.partitionBy("user_id").orderBy("valid_from")
-    steps = runs.select("user_id", "level", "valid_from", "is_current", F.lag("level").over(w).alias("prev"))
-    up = (F.col("prev") == "free") & (F.col("level") == "paid")
-    down = (F.col("prev") == "paid") & (F.col("level") == "free")
+    up = (F.col("previous_level") == "free") & (F.col("level") == "paid")
+    down = (F.col("previous_level") == "paid") & (F.col("level") == "free")
     return (
-        steps.groupBy("user_id")
+        runs.groupBy("user_id")
         .agg(
             F.min(F.when(up, F.col("valid_from"))).alias("first_upgrade_at"),
             F.count(F.when(up, F.lit(1))).alias("upgrades"),

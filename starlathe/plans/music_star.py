@@ -107,6 +107,17 @@ def users_upserted_from(log: DataFrame) -> DataFrame:
     )
 
 
+def users_with_order_from(log: DataFrame) -> DataFrame:
+    """The rows of :func:`users_upserted_from` with ``level_order``, the place of the play that the
+    level comes from in the order of events."""
+    order = F.struct(*EVENT_ORDER)
+    first = F.struct(F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"), "gender")
+    merged = _user_plays(log).groupBy("user_id").agg(
+        F.min_by(first, order).alias("names"), F.max_by("level", order).alias("level"), F.max(order).alias("level_order")
+    )
+    return merged.select("user_id", "names.*", "level", "level_order")
+
+
 def users_upserted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: name and gender of the first play, level of the last (in ts, session, item order)."""
     return users_upserted_from(Tables(spark, tables_dir)("activity_log"))

@@ -113,14 +113,8 @@ def arrivals_count_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     clean = written_clean_arrivals(spark, t("raw_arrivals"), f"{work_dir(spark, 'arrival_checks')}/clean")
     fact = arrivals_fact_from(clean, port_dimension_from(t("port_lines")), city_dimension_from(t("demographics")))
-    return check_report(
-        spark,
-        [
-            check_non_empty(clean, "arrivals_clean_non_empty"),
-            check_non_empty(fact, "arrivals_fact_non_empty"),
-            check_count_preserved(clean, fact, "count_preserved"),
-        ],
-    )
+    filled = [check_non_empty(clean, "arrivals_clean_non_empty"), check_non_empty(fact, "arrivals_fact_non_empty")]
+    return check_report(spark, [*filled, check_count_preserved(filled[0][1], filled[1][1], "count_preserved")])
 
 
 def column_null_counts(spark: SparkSession, tables_dir: str, tables: Sequence[str] = ARRIVALS_INPUTS) -> DataFrame:

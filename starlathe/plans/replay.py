@@ -14,6 +14,8 @@ The tagged plays are written once, partitioned by block, so each merge reads onl
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def with_block(positioned: DataFrame, blocks: int) -> DataFrame:
     files = spark.createDataFrame(offsets, f"{SOURCE_FILE} string, file_offset bigint")
     position = F.col("file_offset") + F.col(SOURCE_ROW)
     block = F.least(F.floor(position * F.lit(blocks) / F.lit(max(total, 1))), F.lit(blocks - 1)).cast("int")
-    return positioned.join(F.broadcast(files), SOURCE_FILE).withColumn("block", block)
+    return positioned.join(files, SOURCE_FILE).withColumn("block", block)
 
 
 def block_state(block_plays: DataFrame) -> DataFrame:
@@ -100,8 +102,9 @@ def daily_replay_star_merge(
         user_int().alias("user_id"), "firstName", "lastName", "gender", "level",
         "ts", "sessionId", "itemInSession", "block",
     ).where(F.col("user_id").isNotNull())
-    user_plays.write.partitionBy("block").parquet(f"{root}/blocks")
-    staged = spark.read.parquet(f"{root}/blocks")
+    blocks_path = f"{root}/blocks-{uuid.uuid4().hex[:12]}"  # a folder for each run, so that a replay can be repeated
+    user_plays.write.partitionBy("block").parquet(blocks_path)
+    staged = spark.read.parquet(blocks_path)
     for b in range(blocks):
         batch = block_state(staged.where(F.col("block") == b))
         merged = merge_state(read_current(spark, root, "users"), batch)

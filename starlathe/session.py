@@ -55,12 +55,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def build_session(
     master: str = "local[*]",
     app: str = "starlathe",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     driver_memory: str | None = None,
 ) -> SparkSession:
-    """A session with the settings the jobs expect: UTC, AQE with skew handling, no web UI, and
-    streaming state kept in RocksDB on local disk rather than in executor memory.
+    """A session with the settings the jobs expect: UTC, AQE with skew handling and no web UI.  The number of
+    shuffle partitions is Spark's own setting unless ``shuffle_partitions`` is given.
 
     ``checkpoint_dir`` names the shared folder for checkpoints and job outputs; it is a static
     setting, so it can only be given when the session is first built.  ``driver_memory`` sizes
@@ -72,20 +72,16 @@ def build_session(
         builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
-    spark = (
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return (
         builder.master(master)
         .appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
         .getOrCreate()
     )
-    return spark

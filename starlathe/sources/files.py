@@ -143,12 +143,11 @@ def code_label_pairs(lines: DataFrame, int_codes: bool = False) -> DataFrame:
 
     The code loses its outer whitespace and then its quotes (a code written ``'CP '`` keeps the
     inner space); the label loses its quotes and its outer whitespace.  With ``int_codes`` the code
-    is parsed as an int, NULL when it is not one.
+    is parsed as an int with its quotes, NULL when it is not one.
     """
     before, after = split_once(F.col("value"), "=")
-    code = F.replace(strip_outer(before), F.lit("'"), F.lit(""))
-    if int_codes:
-        code = code.try_cast("int")
+    code = strip_outer(before)
+    code = code.try_cast("int") if int_codes else F.replace(code, F.lit("'"), F.lit(""))
     return lines.select(code.alias("code"), clean_label(after).alias("label"))
 
 

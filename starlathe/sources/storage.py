@@ -26,14 +26,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def _versions(spark: SparkSession, table_dir: str) -> list[int]:
+def _versions(spark: SparkSession, table_dir: str, finished: bool = True) -> list[int]:
     fs, hpath = _fs(spark, table_dir)
     if not fs.exists(hpath):
         return []
     found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if name.startswith("v") and name[1:].isdigit() and fs.exists(status.getPath().suffix("/_SUCCESS")):
+        if name.startswith("v") and name[1:].isdigit() and (not finished or fs.exists(status.getPath().suffix("/_SUCCESS"))):
             found.append(int(name[1:]))
     return sorted(found)
 
@@ -74,7 +74,7 @@ def replace_table(
     With ``cluster_by`` rows are range-partitioned on those columns and sorted within each file
     by (cluster_by, sort_by), so a lookup by key reads few files and row groups.
     """
-    versions = _versions(spark, f"{root}/{name}")
+    versions = _versions(spark, f"{root}/{name}", finished=False)  # a lost write keeps its number
     folder = f"{root}/{name}/v{(versions[-1] + 1) if versions else 0}"
     out = df
     if cluster_by:

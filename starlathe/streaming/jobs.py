@@ -2,12 +2,9 @@
 checkpoint below its output folder, and returns the output as it stands once every available
 file is processed.  Pass the same ``out_root`` again to resume or to pick up new files.
 
-Late and repeated rows: the activity log promises that repeated deliveries are whole copies
-(same event time) and that late rows are at most about three days late.  The event-time
-watermark therefore trails the newest event by ``late_tolerance`` (four days by default):
-deduplication state is kept for that long, a row late by less is still processed, and a repeat
-arriving after its state expired is older than the watermark and is dropped as late, so it is
-never written twice.
+Late and repeated rows: files can be backfilled in any order, so no job has a watermark that would
+drop rows as late.  Deduplication keeps the key of every event seen, in a state store on local disk
+(see :func:`starlathe.streaming.sources.stream_table`), not in executor memory.
 """
 
 from __future__ import annotations
@@ -27,8 +24,6 @@ from starlathe.sources.storage import read_current, replace_table
 from starlathe.sources.tables import Tables
 from starlathe.streaming.sources import run_available, stream_table
 
-LATE_TOLERANCE = "4 days"
-
 
 def _root(spark: SparkSession, out_root: str | None, job: str) -> str:
     return out_root.rstrip("/") if out_root else work_dir(spark, job)
@@ -46,24 +41,19 @@ def incremental_fact_load(
     return spark.read.schema(schemas.SONGPLAYS_HASHED).parquet(f"{root}/songplays")
 
 
-def streaming_log_dedup(
-    spark: SparkSession, tables_dir: str, out_root: str | None = None, late_tolerance: str = LATE_TOLERANCE
-) -> DataFrame:
+def streaming_log_dedup(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write each activity-log event once, typed as in staging, however often it is delivered."""
     root = _root(spark, out_root, "log_dedup")
     events = staged_activity_log(stream_table(spark, tables_dir, "activity_log"))
-    once = events.withWatermark("ts", late_tolerance).dropDuplicatesWithinWatermark(PLAY_KEY)
+    once = events.dropDuplicates(PLAY_KEY)
     run_available(once.writeStream.format("parquet").outputMode("append"), f"{root}/_checkpoint", f"{root}/events")
     return spark.read.schema(schemas.STAGED_ACTIVITY_LOG).parquet(f"{root}/events")
 
 
-def streaming_hourly_plays(
-    spark: SparkSession, tables_dir: str, out_root: str | None = None, late_tolerance: str = LATE_TOLERANCE
-) -> DataFrame:
+def streaming_hourly_plays(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Plays per UTC hour, kept current from the log stream.
 
-    Plays are deduplicated on their key within the watermark, then counted in one-hour
-    event-time windows; each micro-batch emits the windows it changed with their running
+    Plays are deduplicated on their key, then counted in one-hour event-time windows; each micro-batch emits the windows it changed with their running
     counts, and those replace the stored rows of the hourly table.
     """
     root = _root(spark, out_root, "hourly_plays")
@@ -71,8 +61,7 @@ def streaming_hourly_plays(
         stream_table(spark, tables_dir, "activity_log")
         .where(is_play())
         .select(ts_millis().alias("event_time"), *PLAY_KEY)
-        .withWatermark("event_time", late_tolerance)
-        .dropDuplicatesWithinWatermark(PLAY_KEY)
+        .dropDuplicates(PLAY_KEY)
     )
     hourly = plays.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("plays"))
     hourly = hourly.select(F.col("w.start").alias("window_start"), "plays")
@@ -130,8 +119,7 @@ def streaming_arrivals_dedup(spark: SparkSession, tables_dir: str, out_root: str
     """Typed arrival records from a stream, each non-null admission number written once.
 
     Admission numbers carry no event time, so the deduplication state holds every number seen
-    so far; the session's state store (RocksDB, see :func:`starlathe.session.build_session`)
-    keeps it on local disk instead of executor memory.
+    so far; the state store keeps it on local disk instead of executor memory.
     """
     root = _root(spark, out_root, "arrivals_dedup")
     typed = arrivals_typed(stream_table(spark, tables_dir, "raw_arrivals")).where(F.col("admnum").isNotNull())

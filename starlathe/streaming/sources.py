@@ -11,6 +11,11 @@ from starlathe.sources.storage import path_exists
 from starlathe.sources.tables import table_path
 
 
+# Where streaming state is kept: on the executors' disks rather than in their memory.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def stream_table(
     spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -21,6 +26,7 @@ def stream_table(
     file source watches folders.
     """
     use_utc(spark)
+    spark.conf.set(STATE_STORE, ON_DISK)
     reader = spark.readStream.schema(schemas.INPUTS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
