@@ -33,9 +33,10 @@ def piece_encoding(spark: SparkSession, tables_dir: str, tokenizers: str | None
     where the last piece ends in the original text."""
     model = _tokenizer(tokenizers, "piece_bpe_32k.model")
     encoded = sentencepiece_codec.encode(read_table(spark, tables_dir, "documents"), model)
-    return sentencepiece_codec.decode(encoded, model).select(
+    last_end = F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long")
+    return sentencepiece_codec.decode(encoded.select("doc_id", "ids", last_end.alias("n_bytes")), model).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"), F.coalesce(F.try_element_at("ends", F.lit(-1)), F.lit(0)).cast("long").alias("n_bytes"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), "n_bytes",
     )
 
 

@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -198,7 +199,9 @@ def decode(encoded: DataFrame, model_path: str, ids_column: str = "ids") -> Data
         for whole in batches:
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
-                texts = [decoder.decode(ids) if ids else "" for ids in batch[ids_column].to_pylist()]
+                lists = batch[ids_column]
+                ids, ends = lists.flatten().to_pylist(), np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)).tolist()
+                texts = [decoder.decode(ids[a:b]) if b > a else "" for a, b in zip([0, *ends], ends)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return rows.mapInArrow(run, schema)
