@@ -8,6 +8,10 @@ must also pass two others before their whole sets are compared:
   documents quote makes no candidates of them.
 * The second and third are two other hashes.
 
+Pairs that differ in too many shingles are mostly known before that, by comparing bitmaps: each bit
+tells whether an odd number of a document's shingles fall on it, so two bitmaps differ in no more
+bits than the sets do in shingles.
+
 Documents with equal sets are one text from the start.  Among the others, long lists of candidates
 are not multiplied out: each is compared with one member of its list, groups are joined, and only
 documents that are still in different groups meet again.
@@ -22,7 +26,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +42,7 @@ OTHER_ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 COUNTED = 0.3
 COMMON = 40  # documents from which on a shingle is common
 MOST_COMMON = 1_000_000  # common shingles that are told to all tasks: 4 bytes each
+PARITY_WORDS = 8  # 64-bit words in a document's bitmap
 PAIRS_PER_ROW = 30  # candidate pairs for each row of a list from which on lists are not multiplied out
 
 
@@ -81,6 +86,20 @@ def _short(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """A bitmap in which each bit is set where an odd number of the hashes fall on it."""
+    bits = (hashes >> np.uint64(16)) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(bits.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _may_be_alike(percent: int) -> Column:
+    """False only for pairs of texts whose sizes or bitmaps rule out that they are alike."""
+    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_WORDS))
+    sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size")))
+
+
 def _common(documents: DataFrame, words: int) -> np.ndarray:
     """The first 32 bits of the most common shingles, sorted.  Any choice gives a valid order and
     so the same result; this one keeps the lists of candidates short."""
@@ -98,13 +117,13 @@ def _common(documents: DataFrame, words: int) -> np.ndarray:
 
 
 def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(id, size, set_key, first, second, third)``: how many shingles a document has, a key that
-    equal sets share, and its first shingles in the three orders."""
+    """``(id, size, set_key, parity, first, second, third)``: how many shingles a document has, a key
+    that equal sets share, their bitmap, and its first shingles in the three orders."""
     common = documents.sparkSession.sparkContext.broadcast(_common(documents, words))
     longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
     schema = T.StructType([
         documents.schema["id"], T.StructField("size", T.LongType()), T.StructField("set_key", T.BinaryType()),
-        T.StructField("first", longs), T.StructField("second", ints), T.StructField("third", ints),
+        T.StructField("parity", longs), T.StructField("first", longs), T.StructField("second", ints), T.StructField("third", ints),
     ])
 
     def sketch(text: str) -> tuple:
@@ -114,14 +133,15 @@ def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
         late = np.concatenate([late, np.zeros(len(found) - len(late), bool)])
         first = np.concatenate([found[~late][:first_few], found[late]])[:first_few]
         others = [_short(np.sort(_mix(found * order))[:first_few]).view(np.int32) for order in OTHER_ORDERS]
-        return len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), first.view(np.int64), *others
+        key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+        return len(found), key, parities(found), first.view(np.int64), *others
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, keys, first, second, third = zip(*map(sketch, texts_of(batch)))
+            sizes, keys, parity, first, second, third = zip(*map(sketch, texts_of(batch)))
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_array(first, pa.int64()),
-                 list_array(second, pa.int32()), list_array(third, pa.int32())], names=schema.names,
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_array(parity, pa.int64()),
+                 list_array(first, pa.int64()), list_array(second, pa.int32()), list_array(third, pa.int32())], names=schema.names,
             )
 
     return documents.select("id", "text").mapInArrow(run, schema)
@@ -171,17 +191,18 @@ def _links(lists: DataFrame, sketches: DataFrame, documents: DataFrame, words: i
         of_group = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"))
         open_lists = of_group.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("done")).where("n * n > done")
         open_pairs = (F.col("n") - F.col("done") / F.col("n")) / 2  # for each row of a list
-        rows = stored(rows.join(open_lists.withColumn("pairs", open_pairs).select("shingle", "pairs"), "shingle"), "open-lists")
+        rows = rows.join(open_lists.withColumn("pairs", open_pairs).select("shingle", "pairs"), "shingle")
+        rows = stored(rows.join(sketches.select("id", "parity"), "id"), "open-lists")
         work = rows.agg(F.count("*").alias("rows"), F.sum("pairs").alias("pairs")).first()
         if not work["rows"]:
             break
         # Multiply out what is short, and what a turn has hardly shortened: texts that aren't alike.
         last = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > 0.7 * before
         before = work["pairs"]
-        one = F.struct("id", "size", "group")
+        one = F.struct("id", "size", "group", "parity")
         others = rows if last else rows.groupBy("shingle").agg(F.min_by(one, F.xxhash64("id", F.lit(turn))).alias("one")).select("shingle", "one.*")
-        pairs = rows.join(others.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "group")]), "shingle")
-        pairs = pairs.where((F.col("group") != F.col("other_group")) & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")))
+        pairs = rows.join(others.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "group", "parity")]), "shingle")
+        pairs = pairs.where((F.col("group") != F.col("other_group")) & _may_be_alike(percent))
         pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         new = stored(_verified(pairs, sketches, documents, words, percent), "links")
         links = new if links is None else links.union(new)
