@@ -183,16 +183,16 @@ def _links(lists: DataFrame, sketches: DataFrame, documents: DataFrame, words: i
     """``(id, component)`` of all texts that are linked, from lists ``(shingle, id, size)``."""
     spark = lists.sparkSession
     links = groups = None
+    rows = lists.withColumn("group", F.col("id"))
     before = float("inf")
     for turn in count():
-        rows = lists.withColumn("group", F.col("id"))
-        if groups is not None:
-            rows = lists.join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        if groups is not None:  # lists that are done stay so
+            rows = rows.drop("group", "pairs").join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
         of_group = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"))
         open_lists = of_group.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("done")).where("n * n > done")
         open_pairs = (F.col("n") - F.col("done") / F.col("n")) / 2  # for each row of a list
         rows = rows.join(open_lists.withColumn("pairs", open_pairs).select("shingle", "pairs"), "shingle")
-        rows = stored(rows.join(sketches.select("id", "parity"), "id"), "open-lists")
+        rows = stored(rows if turn else rows.join(sketches.select("id", "parity"), "id"), "open-lists")
         work = rows.agg(F.count("*").alias("rows"), F.sum("pairs").alias("pairs")).first()
         if not work["rows"]:
             break
