@@ -32,23 +32,23 @@ def lengthened(x: np.ndarray, longest: float) -> np.ndarray:
 
 
 class InvertedFiles:
-    """For each pivot the rows that name it and its place in their order."""
+    """For each pivot, how early every row of a block names it: ``places`` for the first place in the
+    row's order, 0 for rows that don't name it.
+
+    One byte for each row takes less room than lists of rows and places, since many rows name a pivot.
+    """
 
     def __init__(self, orders: np.ndarray, pivots: int):
-        self.rows, self.places = orders.shape
-        by_pivot = np.argsort(orders.ravel(), kind="stable")
-        self.row, self.place = by_pivot // self.places, by_pivot % self.places
-        self.starts = np.searchsorted(orders.ravel()[by_pivot], np.arange(pivots + 1))
+        rows, places = orders.shape
+        self.weights = np.arange(places, 0, -1, dtype=np.uint8 if places < 256 else np.uint16)
+        self.files = np.zeros((pivots, rows), self.weights.dtype)
+        self.files[orders, np.arange(rows)[:, None]] = self.weights
 
     def footrule(self, order: np.ndarray) -> np.ndarray:
         """The footrule distance of every row to a query's order, up to a constant.  A pivot that
-        only one of the two names counts as the place after its last."""
-        distance, m = np.zeros(self.rows, np.int64), self.places
-        for place, pivot in enumerate(order):
-            listed = slice(self.starts[pivot], self.starts[pivot + 1])
-            theirs = self.place[listed]
-            distance[self.row[listed]] += np.abs(theirs - place) - (m - theirs) - (m - place)
-        return distance
+        only one of the two names counts as the place after its last, so each pivot that both name
+        brings them nearer by twice its smaller weight."""
+        return -2 * np.minimum(self.files[order], self.weights[:len(order), None]).sum(0, dtype=np.int64)
 
 
 def top_k(

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from starlathe.llm.batches import stored
+
 BLOCK_ROWS = 4096  # vectors in a block, and queries that meet it at once
 
 
@@ -23,7 +25,7 @@ def clean(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vector = F.col(vector_column).cast("array<double>")
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector")).where(usable & (F.size("vector") > 0))
-    rows = rows.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector"))
+    rows = stored(rows.where("id is not null").groupBy("id").agg(F.min("vector").alias("vector")), "vectors")
     lengths = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     return rows.where(F.size("vector") == (lengths[0]["size"] if lengths else 0))
 
