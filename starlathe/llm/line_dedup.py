@@ -2,9 +2,10 @@
 
 Every line is hashed, and so are all runs of a few lines.  Of each window of such runs the one with
 the smallest hash is kept as a fingerprint, so any repetition that fills a window is sure to share a
-fingerprint with the place it repeats.  A fingerprint's later places are joined with its first one,
-each match is extended line by line both ways, and what it covers is deleted.  Longer repetitions
-are covered by several matches.
+fingerprint with the place it repeats.  Shorter runs that hold many words are all kept as
+fingerprints too, since no window is sure to pick them.  A fingerprint's later places are joined
+with its first one, each match is extended line by line both ways, and what it covers is deleted.
+Longer repetitions are covered by several matches.
 
 A deleted line always has an equal line at an earlier place, so the first copy of every line stays.
 """
@@ -20,23 +21,36 @@ def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
 
 
+def _key(hashes: Column, at: Column, size: int) -> list[Column]:
+    """Two hashes of the run of ``size`` lines from ``at`` on."""
+    return [f(F.slice(hashes, at, F.lit(size))).alias(n) for f, n in ((F.xxhash64, "a"), (F.hash, "b"))]
+
+
 def _fingerprints(hashes: Column, words: Column, lines: int, window: int, long_line: int) -> Column:
     """``(at, size, key)`` of the runs of ``lines`` lines that are the smallest of some window, and of
-    each long line."""
-    each_run = F.transform(
-        F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: i + lines - 1 <= F.size(hashes)),
-        lambda i: F.struct(*(f(F.slice(hashes, i, F.lit(lines))).alias(n) for f, n in ((F.xxhash64, "a"), (F.hash, "b"))), i.alias("at")),
-    )
+    each run too short for a window that has ``long_line`` words or more."""
+
+    def starts(size: int) -> Column:
+        return F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: i + size - 1 <= F.size(hashes))
+
+    def is_long(at: Column, size: int) -> Column:
+        return sum(F.get(words, at - 1 + k) for k in range(size)) >= long_line
+
+    def long_runs(size: int) -> Column:
+        return F.transform(
+            F.filter(starts(size), lambda i: is_long(i, size)),
+            lambda i: F.struct(i.alias("at"), F.lit(size).alias("size"), F.struct(*_key(hashes, i, size)).alias("key")),
+        )
+
+    each_run = F.transform(starts(lines), lambda i: F.struct(*_key(hashes, i, lines), i.alias("at")))
     smallest = let(each_run, lambda runs: F.transform(
         F.sequence(F.lit(1), F.greatest(F.size(runs) - window + 1, F.lit(1))), lambda i: F.array_min(F.slice(runs, i, F.lit(window)))
     ))
     of_runs = F.transform(
-        F.array_distinct(F.filter(smallest, lambda run: run.isNotNull())),
+        F.array_distinct(F.filter(smallest, lambda run: run.isNotNull() & ~is_long(run["at"], lines))),
         lambda run: F.struct(run["at"].alias("at"), F.lit(lines).alias("size"), F.struct(run["a"].alias("a"), run["b"].alias("b")).alias("key")),
     )
-    long_places = F.filter(F.sequence(F.lit(1), F.size(hashes)), lambda i: F.get(words, i - 1) >= long_line)
-    of_lines = F.transform(long_places, lambda i: F.struct(i.alias("at"), F.lit(1).alias("size"), F.get(hashes, i - 1).alias("key")))
-    return F.concat(of_runs, of_lines)
+    return F.concat(of_runs, *map(long_runs, range(1, max(lines + 1, lines + window - 1))))
 
 
 def _equal_lines(left: Column, right: Column) -> Column:
@@ -79,8 +93,8 @@ def delete_repeats(documents: DataFrame, lines: int = 3, window: int = 2, long_l
     """Delete runs of lines that repeat an earlier place, in the same document or one with a smaller
     ``doc_id``; adds ``n_lines`` and ``n_deleted``, the document's lines and how many are deleted.
 
-    Any run of ``lines + window - 1`` lines or more that repeats one place is found, and any single
-    line of ``long_line`` words; no run below ``lines`` lines is deleted but for such a line.  Blank
+    Any run of ``lines + window - 1`` lines or more that repeats one place is found, and any shorter
+    one of ``long_line`` words or more; no other run below ``lines`` lines is deleted.  Blank
     lines don't count and are never deleted.  A null text stays null and has no lines; a
     document may become empty.  Rows that repeat a ``doc_id`` are taken as one document each and get
     the same lines deleted; other columns stay.  Input columns named like the added ones are

@@ -80,21 +80,31 @@ def test_word_hashes_do_not_depend_on_place():
     assert len(hashes) == 5 and len(np.unique(hashes)) == 2 and hashes[0] == hashes[4]
 
 
-def repeated_lines(texts: list[str | None], least: int, long_line: int) -> set[tuple[int, int]]:
-    """(document, line) for all lines in runs of ``least`` lines, or of one long line, that repeat an
-    earlier place.  Blank lines don't count."""
+def repeated_lines(texts: list[str | None], least: int, long_run: int) -> set[tuple[int, int]]:
+    """(document, line) for all lines in runs of ``least`` lines, or in shorter ones of ``long_run``
+    words, that repeat an earlier place.  Blank lines don't count."""
     lines = [[x for x in (t or "").split("\n") if x.strip(" ")] for t in texts]
     seen, found = set(), set()
     for d, own in enumerate(lines):
         for i in range(len(own)):
-            runs = [tuple(own[i:i + least])] * (i + least <= len(own)) + [(own[i],)] * (own[i].count(" ") + 1 >= long_line)
-            for run in runs:
+            runs = [tuple(own[i:i + n]) for n in range(1, least + 1) if i + n <= len(own)]
+            for run in (r for r in runs if len(r) == least or sum(x.count(" ") + 1 for x in r) >= long_run):
                 if run in seen:
                     found |= {(d, i + k) for k in range(len(run))}
                 seen.add(run)
     return found
 
 
+@pytest.mark.parametrize("sizes", [(25, 25), (40, 12), (20, 20, 20), (1, 48, 1)])
+def test_short_runs_of_many_words_are_deleted(documents, sizes):
+    passages = [[" ".join(f"p{n}l{k}w{i}" for i in range(size)) for k, size in enumerate(sizes)] for n in range(20)]
+    texts = ["\n".join([f"before {d}", *passages[d % 20], f"after {d}"]) for d in range(40)]
+    short = "\n".join(["x", "a b c", "d e f"])
+    rows = {r.doc_id: r for r in line_dedup.delete_repeats(documents([*texts, short, short[2:]])).collect()}
+    assert [rows[d].text for d in range(40)] == [*texts[:20], *(f"before {d}\nafter {d}" for d in range(20, 40))]
+    assert rows[41].n_deleted == 0
+
+
 def test_line_dedup_against_brute_force(documents):
     choice = random.Random(5)
     pool = [f"line {i} of the text" for i in range(300)]
