@@ -3,8 +3,9 @@ streamed.
 
 The automaton accepts every run of words that stands in some template.  Reading a text, it gives
 the matching statistics: after each word, the length of the longest run ending there that a
-template holds, and where in the templates it stands.  Runs that cannot be made longer are chained
-in template order, and a template is found where a chain covers enough of its words.
+template holds, and all places where it stands in templates.  Runs that cannot be made longer are
+chained in order in each template that holds them, and a template is found where a chain covers
+enough of its words.
 
 Phrases are short templates that must match word for word; all their places are counted.
 """
@@ -34,6 +35,7 @@ TEMPLATES = {
     "licensed under the gnu general public license version 2": "gpl-2",
     "under the terms of the gnu general public license as published by the free software foundation": "gpl",
     "under the terms of the gnu lesser general public license as published by the free software foundation": "lgpl",
+    "under the terms of the gnu affero general public license as published by the free software foundation": "agpl",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "licensed under a creative commons attribution noncommercial": "cc-by-nc",
     "all rights reserved": "all-rights-reserved",
@@ -54,7 +56,7 @@ class State:
     length: int
     link: int = -1
     next: dict[int, int] = field(default_factory=dict)
-    place: tuple[int, int] = (-1, -1)  # a template, and the words of it read at the run's end
+    places: list[tuple[int, int]] = field(default_factory=list)  # templates, and the words of each read at the run's end
     phrases: list[tuple[int, int]] = field(default_factory=list)  # (words, phrase) that end here
 
 
@@ -71,19 +73,23 @@ class Automaton:
         for number, run in enumerate(runs):
             last = 0
             for read, word in enumerate(run, 1):
-                last = self._extend(last, self.numbers[word], (number, read))
+                last = self._extend(last, self.numbers[word])
+                if number >= self.phrase_count:
+                    self.states[last].places.append((number, read))
             if number < self.phrase_count:
                 self.states[last].phrases.append((len(run), number))
         for state in sorted(self.states[1:], key=lambda s: s.length):
             state.phrases = state.phrases + self.states[state.link].phrases
+        for state in sorted(self.states[1:], key=lambda s: -s.length):
+            self.states[state.link].places += state.places
 
-    def _extend(self, last: int, word: int, place: tuple[int, int]) -> int:
+    def _extend(self, last: int, word: int) -> int:
         states = self.states
         if word in states[last].next:
             old = states[last].next[word]
             return old if states[old].length == states[last].length + 1 else self._split(last, word, old)
         new = len(states)
-        states.append(State(states[last].length + 1, place=place))
+        states.append(State(states[last].length + 1))
         at = last
         while at >= 0 and word not in states[at].next:
             states[at].next[word] = new
@@ -98,7 +104,7 @@ class Automaton:
     def _split(self, at: int, word: int, old: int) -> int:
         """Give the shorter runs of state ``old`` a state of their own."""
         states, copy = self.states, len(self.states)
-        states.append(State(states[at].length + 1, states[old].link, dict(states[old].next), states[old].place))
+        states.append(State(states[at].length + 1, states[old].link, dict(states[old].next)))
         states[old].link = copy
         while at >= 0 and states[at].next.get(word) == old:
             states[at].next[word] = copy
@@ -127,10 +133,13 @@ class Automaton:
                 places += [(i + 1 - size, number) for size, number in state.phrases if size <= length]
                 if held and length <= held[1]:
                     self._chain(chains, found, *held, least_run)
-                held = (i + 1, length, state.place)
+                held = (i + 1, length, state.places)
             self._chain(chains, found, *held, least_run)
-        covers = {n: min(1.0, c / self.sizes[n]) for n, (c, _, _) in found.items()}
-        spans = sorted((found[n][1], found[n][2], self.labels[n]) for n, c in covers.items() if c >= least_cover)
+        covers = {n: c / self.sizes[n] for n, (c, *_) in found.items()}
+        spans = sorted(
+            (found[n][1], found[n][2], self.labels[n]) for n, c in covers.items()
+            if c >= least_cover and not any(covers[m] > c and found[m][3] >= found[n][3] for m in covers)
+        )
         base = {self.labels[n] for _, n in places}
         score = max([1.0] * bool(places) + list(covers.values()), default=0.0)
         starts = [start for start, _ in places]
@@ -139,18 +148,23 @@ class Automaton:
             sorted(base | {label for *_, label in spans}), score, [{"first": a, "end": b, "label": c} for a, b, c in spans],
         )
 
-    def _chain(self, chains: dict, found: dict, end: int, length: int, place: tuple[int, int], least_run: int) -> None:
-        """Add a longest run to its template's chain, or start a new one where the run does not
-        follow the chain in the template or lies further away than the template is long."""
-        number, read = place
-        if number < self.phrase_count or length < min(least_run, self.sizes[number]):
-            return
-        covered, first, last, read_before = chains.get(number, (0, end - length, 0, 0))
-        if read - length < read_before or end - length - last > self.sizes[number]:
-            covered, first = 0, end - length
-        chains[number] = covered + length, first, end, read
-        if chains[number][0] > found.get(number, (0,))[0]:
-            found[number] = chains[number][:3]
+    def _chain(self, chains: dict, found: dict, end: int, length: int, places: list[tuple[int, int]], least_run: int) -> None:
+        """Add a longest run to the best chain it can follow in each template that holds it, or start
+        a new one.  A run follows a chain that ends before it in text and template, no further away
+        than the template is long; words that both hold count once."""
+        for number, read in places:
+            size = self.sizes[number]
+            if length < min(least_run, size):
+                continue
+            near = [c for c in chains.get(number, ()) if end - length - c[2] <= size]
+            best = length, end - length, end, frozenset([end]), read
+            for covered, first, last, runs, read_before in near:
+                more = min(length, end - last, read - read_before)
+                if more > 0 and covered + more > best[0]:
+                    best = covered + more, first, end, runs | {end}, read
+            chains[number] = [*near, best]
+            if best[0] > found.get(number, (0,))[0]:
+                found[number] = best[:4]
 
 
 SCHEMA = (
@@ -167,8 +181,8 @@ def scan(
 
     ``n_base``, ``first_word`` and ``last_word`` are the number and the first and last start of all
     places of phrases, ``base_labels`` their labels.  ``labels`` also has the licences of templates
-    of which a chain of runs of ``least_run`` words or more covers ``least_cover``; ``spans`` says
-    where.  ``score`` is the largest covered share of a template, 1 for a phrase.  A null or empty
+    of which a chain of runs of ``least_run`` words or more covers ``least_cover``, unless another
+    template holds the same runs and is covered better; ``spans`` says where.  ``score`` is the largest covered share of a template, 1 for a phrase.  A null or empty
     text has no words and no licence.
     """
     rows = documents.select(F.col(id_column), F.col(text_column).alias("text"))

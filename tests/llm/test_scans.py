@@ -101,3 +101,23 @@ def test_license_table(documents):
     assert rows[1].labels == ["gpl-3"] and rows[1].base_labels == []
     assert rows[4].labels == ["mit"] and rows[4].spans[0].first == 0
     assert rows[2].n_words == rows[3].n_words == rows[5].score == 0 and rows[2].first_word is None
+
+
+def test_runs_that_templates_share_count_for_each():
+    automaton = license_scan.Automaton(license_scan.PHRASES, license_scan.TEMPLATES)
+    notice = "under the terms of the gnu {}general public {} as published by the free software foundation"
+    for kind, label in (("", "gpl"), ("lesser ", "lgpl"), ("affero ", "agpl")):
+        for word in ("license", "licence"):
+            assert automaton.scan(notice.format(kind, word), 4, 0.75)[5] == [label]
+    assert automaton.scan(notice.format("", "license").replace("general ", ""), 4, 0.75)[5] == ["gpl"]
+    assert automaton.scan("licensed under the gnu general public license", 4, 0.75)[5] == ["gpl-2", "gpl-3"]
+
+
+def test_places_of_a_run_equal_brute_force():
+    templates = {"a b c d a b c e": "x", "b c d a b": "y", "c e a b c": "z"}
+    automaton = license_scan.Automaton({"a b": "p"}, templates)
+    runs = [t.split() for t in templates]
+    for words in (run[i:j] for run in runs for i in range(len(run)) for j in range(i + 1, len(run) + 1)):
+        *_, (length, state) = automaton.statistics([automaton.numbers[w.encode()] for w in words])
+        expected = [(n, e) for n, run in enumerate(runs, 1) for e in range(len(words), len(run) + 1) if run[e - len(words):e] == words]
+        assert length == len(words) and sorted(state.places) == expected
