@@ -4,7 +4,8 @@ Mail and network addresses, card and phone numbers of known formats are found by
 check.  They are also the seeds of a search for others: each seed induces lexical patterns, its own
 shape alone and after the word before it.  A graph links patterns with the identifiers they
 extract, and both are scored in turn: a pattern by its share of good identifiers, an identifier by
-its best pattern.  Identifiers that only high-confidence patterns find are added, such as a card
+the best pattern that was trusted before.  So no pattern confirms itself, not even by way of others.
+Identifiers that only high-confidence patterns find are added, such as a card
 number with a typing error among cards that pass their check.
 """
 
@@ -67,21 +68,28 @@ def _places(texts: DataFrame, formats: dict[str, str]) -> DataFrame:
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value")).drop("pos", "gap")
 
 
-def _patterns(identifiers: DataFrame, rounds: int, least_seeds: int) -> DataFrame:
-    """``(pattern, kind, score)`` from the graph of patterns and identifiers."""
+def _patterns(identifiers: DataFrame, rounds: int, least_score: float, least_seeds: int) -> DataFrame:
+    """``(pattern, kind, score)`` of the trusted patterns in the graph of patterns and identifiers.
+
+    First these are the patterns whose seeds alone give them ``least_score``.  What they find then
+    counts, at their score, for patterns not yet trusted.  A shape alone holds all that its patterns
+    after a word find, so it is scored by seeds only and raises none of them."""
     links = stored(
         identifiers.select("value", "seed", F.explode(_patterns_of(F.col("value"), F.col("word_before"))).alias("pattern"))
         .groupBy("pattern", "value").agg(F.max("seed").alias("seed")), "pattern-links",
     )
-    known = links.withColumn("score", F.col("seed").isNotNull().cast("double"))
-    for turn in range(rounds):
-        patterns = known.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("pattern_score"), F.mode("seed", True).alias("kind"), F.count("seed").alias("seeds")
-        ).where(F.col("seeds") >= least_seeds)
-        if turn < rounds - 1:
-            best = links.join(patterns, "pattern").groupBy("value").agg(F.max("pattern_score").alias("best"))
-            known = links.join(best, "value", "left").withColumn("score", F.when(F.col("seed").isNotNull(), 1.0).otherwise(F.coalesce("best", F.lit(0.0))))
-    return patterns.select("pattern", "kind", F.col("pattern_score").alias("score"))
+    patterns = links.groupBy("pattern").agg(
+        F.mode("seed", True).alias("kind"), F.count("seed").alias("seeds"), (F.count("*") + 1).alias("size")
+    ).where(F.col("seeds") >= least_seeds).withColumn("score", F.col("seeds") / F.col("size"))
+    after_word = links.where("seed is null and not startswith(pattern, '* ')").drop("seed")
+    trusted = F.col("score") >= least_score
+    for _ in range(rounds - 1):
+        patterns = stored(patterns, "patterns")
+        best = after_word.join(patterns.where(trusted), "pattern").groupBy("value").agg(F.max("score").alias("best"))
+        raised = after_word.join(best, "value").groupBy("pattern").agg(F.sum("best").alias("raised"))
+        score = F.when(trusted, F.col("score")).otherwise((F.col("seeds") + F.coalesce("raised", F.lit(0.0))) / F.col("size"))
+        patterns = patterns.join(raised, "pattern", "left").withColumn("score", score).drop("raised")
+    return patterns.where(trusted).select("pattern", "kind", "score")
 
 
 def _patterns_of(value: Column, word_before: Column) -> Column:
@@ -108,7 +116,7 @@ def find(
     seed = F.coalesce(*[F.when(_is_valid(kind, m := F.regexp_extract("value", p, 0)) & (m != ""), F.lit(kind)) for kind, p in FORMATS.items()])
     core = F.regexp_replace("value", r"[^A-Za-z0-9]+$", "")
     identifiers = places.where("kind = 'identifier'").withColumn("value", core).where("value <> ''").withColumn("seed", seed)
-    patterns = _patterns(identifiers, rounds, least_seeds).where(F.col("score") >= least_score)
+    patterns = _patterns(identifiers, rounds, least_score, least_seeds)
     learned = (
         identifiers.where("seed is null").drop("kind").withColumn("pattern", F.explode(_patterns_of(F.col("value"), F.col("word_before"))))
         .join(patterns, "pattern").groupBy("doc_id", "text_key", "start").agg(F.max_by(F.struct("value", "kind"), F.struct("score", "kind")).alias("best"))

@@ -46,17 +46,37 @@ def test_known_formats_equal_regular_expressions(documents):
         assert [(s.start, s.end, s.kind) for s in row.spans if s.base] == base_spans(texts[row.doc_id] or ""), repr(texts[row.doc_id])
 
 
-def test_patterns_find_identifiers_that_fail_the_check(documents):
-    def card(i, good):
-        head = f"42424242{i:07d}"
-        return next(head + d for d in "0123456789" if luhn(head + d) == good)
+def card(i: int, good: bool) -> str:
+    """A made-up number that passes the card check or not."""
+    head = f"42424242{i:07d}"
+    return next(head + d for d in "0123456789" if luhn(head + d) == good)
+
 
+def test_patterns_find_identifiers_that_fail_the_check(documents):
     texts = [f"paid with {card(i, True)} today" for i in range(30)] + [f"paid with {card(99, False)}, then left", "room 12 is free", "paid with 12"]
     rows = {r.doc_id: r.spans for r in personal_data.with_spans(documents(texts)).collect()}
     assert [(s.start, s.end, s.kind, s.base) for s in rows[30]] == [(10, 26, "card", False)]
     assert rows[31] == rows[32] == []
 
 
+def test_patterns_do_not_confirm_themselves(documents):
+    texts = [f"{word} {card(i, i % 20 < 11)}" for i in range(60) for word in ("order", "number")[:1 + i % 2]]
+    rows = personal_data.with_spans(documents(texts)).collect()
+    assert {s.base for r in rows for s in r.spans} == {True}
+
+
+def test_trusted_patterns_confirm_others(documents):
+    shared = [card(i, False) for i in range(5)]
+    texts = [
+        "card " + card(900, False), *(f"card {x}" for x in shared), *(f"visa {x}" for x in shared),
+        *(f"visa {card(100 + i, True)}" for i in range(20)), *(f"card {card(200 + i, True)}" for i in range(5)),
+        *(f"w{'x' * i} {card(300 + i, False)}" for i in range(30)),
+    ]
+    rows = {r.doc_id: r.spans for r in personal_data.with_spans(documents(texts)).collect()}
+    assert [(s.kind, s.base) for s in rows[0]] == [("card", False)]
+    assert all(rows[d] == [] for d in range(len(texts) - 30, len(texts)))
+
+
 def test_redaction_replaces_spans_only(documents):
     texts = ["mail é x@y.zz and 10.0.0.1.", "nothing here", None, "+4242424242424242"]
     rows = personal_data.redact(documents(texts))
