@@ -127,7 +127,8 @@ class Automaton:
         words = words_of(text)
         numbers = [self.numbers.get(w, 0) for w in words]
         places, chains, found = [], {}, {}
-        for stretch in re.finditer(b"\1{3,}", bytes(map(bool, numbers))):
+        least = max(1, min([least_run, *self.sizes]))
+        for stretch in re.finditer(b"\1{%d,}" % least, bytes(map(bool, numbers))):
             held = None
             for i, (length, state) in enumerate(self.statistics(numbers[stretch.start():stretch.end()]), stretch.start()):
                 places += [(i + 1 - size, number) for size, number in state.phrases if size <= length]

@@ -141,3 +141,9 @@ def test_places_of_a_run_equal_brute_force():
         *_, (length, state) = automaton.statistics([automaton.numbers[w.encode()] for w in words])
         expected = [(n, e) for n, run in enumerate(runs, 1) for e in range(len(words), len(run) + 1) if run[e - len(words):e] == words]
         assert length == len(words) and sorted(state.places) == expected
+
+
+def test_phrases_and_templates_of_one_or_two_words_are_found():
+    automaton = license_scan.Automaton({"gpl v3": "gpl-3"}, {"copyleft": "copyleft"})
+    assert automaton.scan("It is GPL-v3, a copyleft licence", 4, 0.75)[1:6] == (1, 2, 2, ["gpl-3"], ["copyleft", "gpl-3"])
+    assert license_scan.Automaton({}, {"one two three four": "x"}).scan("one two, then three four", 2, 0.75)[5] == ["x"]
