@@ -235,6 +235,12 @@ def group(documents: DataFrame, words: int = 5, percent: int = 80, id_column: st
 
 
 def keep_one(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of each group of near copies, columns unchanged."""
-    kept = group(documents, words, percent).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """The document with the smallest ``doc_id`` of each group of near copies, columns unchanged.
+
+    Every row counts as a document of its own, also where ids are null or repeat.  A null id comes
+    after all others, and of rows with the same id one is kept.  Texts without words all stay."""
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+    groups = group(rows, words, percent, id_column="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*documents.columns)

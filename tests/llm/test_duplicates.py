@@ -75,6 +75,13 @@ def test_keep_one_returns_the_input_columns(documents):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3]
 
 
+def test_keep_one_counts_rows_with_null_or_repeated_ids(documents):
+    copy, other, third = "a b c d e f g", "h i j k l m n", "o p q r s t u"
+    rows = documents([copy, copy, copy, other, third, third, None], ids=[5, 5, None, 5, None, None, None])
+    kept = [(r.doc_id, r.text) for r in ngram_join.keep_one(rows).collect()]
+    assert sorted(kept, key=str) == sorted([(5, copy), (5, other), (None, third), (None, None)], key=str)
+
+
 def test_word_hashes_do_not_depend_on_place():
     hashes = ngram_join.word_hashes("one two one\ttwo  ONE")
     assert len(hashes) == 5 and len(np.unique(hashes)) == 2 and hashes[0] == hashes[4]
