@@ -121,9 +121,9 @@ def fit(examples: list[tuple[str, int]]) -> ToxicityModel:
     of_class = [[examples[i][0] for i in np.flatnonzero(learn & (labels == c))] for c in (0, 1)]
     parts = telling_parts(of_class[1], of_class[0])
     telling = [c.encode() for t in of_class[1] for c in sorted(_covered(f" {w} ", parts) for w in set(t.lower().split())) if c]
-    common = [w for text in of_class[0] for w in windows(text)[:8]]
+    common = [w for text in of_class[0] for w in windows(text)]
     toxic = _dictionary(telling, TOXIC_BYTES)
-    untrained = ToxicityModel(_dictionary(common, ORDINARY_BYTES), toxic, b" ".join(common)[:len(toxic)], np.zeros(2 * STEPS + 1))
+    untrained = ToxicityModel(_dictionary(common, ORDINARY_BYTES), toxic, b" ".join(common[:len(toxic)])[:len(toxic)], np.zeros(2 * STEPS + 1))
     curve = fit_logistic(untrained.savings([examples[i][0] for i in np.flatnonzero(~learn)]), labels[~learn])
     return ToxicityModel(untrained.ordinary, toxic, untrained.filler, curve)
 

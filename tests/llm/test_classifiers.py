@@ -58,3 +58,11 @@ def test_rejected_documents_go(spark, documents):
     assert kept.columns == documents([]).columns
     ids = {r.doc_id for r in kept.collect()}
     assert np.mean([(i in ids) == label for i, label in enumerate(labels)]) >= 0.97
+
+
+def test_ordinary_dictionary_knows_wording_from_late_in_texts():
+    # Made-up words stand for both kinds of text.
+    late = "the harbour closes when evening fog arrives"
+    texts = [(" ".join(f"w{n}x{i}" for i in range(60)) + f" {late}" * 6, 0) for n in range(60)]
+    examples = [pair for text in texts for pair in (text, (f"grumble snarl {text[0][:20]}", 1))]
+    assert b"evening fog" in toxicity.fit(examples).ordinary
