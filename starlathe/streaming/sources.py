@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from starlathe import schemas
 from starlathe.session import use_utc
@@ -25,12 +26,18 @@ def stream_table(
     as one file is streamed from its parent folder, filtered to that file's name, since the
     file source watches folders.
     """
+    return stream_files(spark, table_path(tables_dir, name), schemas.INPUTS[name], max_files_per_trigger)
+
+
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read the Parquet file or folder at ``path`` as a stream, with streaming state kept on disk."""
     use_utc(spark)
     spark.conf.set(STATE_STORE, ON_DISK)
-    reader = spark.readStream.schema(schemas.INPUTS[name])
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(tables_dir, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)
