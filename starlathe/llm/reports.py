@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlathe.llm import (
-    exact_search, license_scan, line_dedup, ngram_join, packing, permutation_index, personal_data, quality,
+    exact_dedup, exact_search, fill_in_middle, license_scan, line_dedup, ngram_join, packing, permutation_index, personal_data, quality,
     sentencepiece_codec, toxicity,
 )
-from starlathe.sources.tables import read_table
+from starlathe.session import work_dir
+from starlathe.sources.tables import read_table, table_path
 
 
 def _tokenizer(folder: str | None, name: str) -> str:
@@ -112,3 +113,20 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the twenty largest inner products of every twentieth vector with all others."""
     return permutation_index.top_k(read_table(spark, tables_dir, "embeddings"), F.col("id") % 20 == 0, k=20)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with its text, white space aside."""
+    schema = read_table(spark, tables_dir, "documents").schema
+    found = exact_dedup.deduplicate(spark, table_path(tables_dir, "documents"), schema, work_dir(spark, "exact-copies"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def fill_in_middle_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for filling gaps, and restored, as digests."""
+    found = fill_in_middle.transform(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.restore(F.col("output"), F.col("form"))
+    return found.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
