@@ -15,6 +15,8 @@ from starlathe.sources.tables import table_path
 # Where streaming state is kept: on the executors' disks rather than in their memory.
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Each state partition would otherwise claim some megabytes of disk in advance, however little it holds.
+CLAIM_DISK = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 
 
 def stream_table(
@@ -35,6 +37,7 @@ def stream_files(
     """Read the Parquet file or folder at ``path`` as a stream, with streaming state kept on disk."""
     use_utc(spark)
     spark.conf.set(STATE_STORE, ON_DISK)
+    spark.conf.set(CLAIM_DISK, "false")
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
