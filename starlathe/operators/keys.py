@@ -38,6 +38,12 @@ def identity_key(
     )
 
 
+def spaced_key(seed: int = 0, step: int = 1) -> Column:
+    """A number for each row that no other row gets: ``seed`` plus a multiple of ``step``.  Every task
+    numbers its own rows, so there are gaps and no shuffle; which row gets which number is open."""
+    return F.lit(seed).cast("bigint") + F.lit(step).cast("bigint") * F.monotonically_increasing_id()
+
+
 def monotonic_key(df: DataFrame, name: str) -> DataFrame:
     """Unique non-negative 64-bit ids without a shuffle; values depend on the partitioning."""
     return df.withColumn(name, F.monotonically_increasing_id())

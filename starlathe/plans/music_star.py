@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starlathe.functions.calendar import calendar_parts, epoch_whole_seconds
 from starlathe.functions.text import hashed_key
 from starlathe.operators.dedup import first_and_last, last_per_key, one_per_key
+from starlathe.operators.keys import spaced_key
 from starlathe.plans.common import EVENT_ORDER, plays, ts_millis, user_int
 from starlathe.sources.tables import Tables, read_with_position
 
@@ -258,16 +259,16 @@ def plays_first_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plays_first_match_from(read_with_position(spark, tables_dir, "activity_log"), t("song_records"))
 
 
-def plays_matched_distinct_from(log: DataFrame, records: DataFrame) -> DataFrame:
+def plays_matched_distinct_from(log: DataFrame, records: DataFrame, seed: int = 0, step: int = 1) -> DataFrame:
     """Plays inner-joined to every catalogue record with equal title and artist name, distinct
-    fact rows, each numbered with a unique non-negative id."""
+    fact rows, each with an id of its own: ``seed`` plus a multiple of ``step``."""
     play = plays(log).select("song", "artist", "ts", "userId", "level", "sessionId", "location", "userAgent")
     catalogue = records.select("title", "artist_name", "song_id", "artist_id")
     joined = play.join(
         catalogue, (play["song"] == catalogue["title"]) & (play["artist"] == catalogue["artist_name"])
     )
     facts = _fact_columns(joined, ts_millis(), F.lit(0)).drop("songplay_id").distinct()
-    return facts.select(F.monotonically_increasing_id().alias("songplay_id"), *facts.columns)
+    return facts.select(spaced_key(seed, step).alias("songplay_id"), *facts.columns)
 
 
 def plays_matched_distinct(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,7 @@ SONGPLAYS_NUMBERED = _fields(
 USERS = _fields("user_id int, first_name string, last_name string, gender string, level string")
 SONGS = _fields("song_id string, title string, artist_id string, year int, duration double")
 ARTISTS = _fields("artist_id string, name string, location string, latitude double, longitude double")
+HOURLY_PLAYS = _fields("window_start timestamp, plays bigint")
 TIME = _fields("start_time timestamp, hour int, day int, week int, month int, year int, weekday int")
 
 ARRIVALS_CLEAN = _fields(

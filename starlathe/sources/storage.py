@@ -5,15 +5,38 @@ version counts once its writer has finished (Spark leaves a ``_SUCCESS`` marker)
 take the highest finished version.  A load computes the next state from the current one and
 writes it as a new version, so it never overwrites files it is still reading, and a job lost
 halfway leaves the previous version in place.
+
+A table kept in hash buckets (:mod:`starlathe.sources.buckets`) has a folder for each bucket in its
+versions, and a version only holds the buckets that changed.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+BUCKET = "bucket"
+
+
+class Tally:
+    """Counts taken while rows are written, so that nothing is read again to report them.
+
+    ``rows`` is always counted; further aggregates are given by name."""
+
+    def __init__(self, **more: Column):
+        self._seen = Observation()
+        self._counts = {"rows": F.count(F.lit(1)), **more}
+
+    def over(self, df: DataFrame) -> DataFrame:
+        return df.observe(self._seen, *(count.alias(name) for name, count in self._counts.items()))
+
+    def __getitem__(self, name: str) -> int:
+        return self._seen.get[name]
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -38,6 +61,18 @@ def _versions(spark: SparkSession, table_dir: str, finished: bool = True) -> lis
     return sorted(found)
 
 
+def bucket_copies(spark: SparkSession, root: str, name: str, finished: bool = True) -> dict[int, list[str]]:
+    """The folders that hold or held each bucket of table ``name``, newest first."""
+    copies = defaultdict(list)
+    for version in reversed(_versions(spark, f"{root}/{name}", finished)):
+        fs, folder = _fs(spark, f"{root}/{name}/v{version}")
+        for status in fs.listStatus(folder):
+            column, _, number = status.getPath().getName().partition("=")
+            if column == BUCKET and number.isdigit():
+                copies[int(number)].append(f"{root}/{name}/v{version}/{BUCKET}={number}")
+    return dict(copies)
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
     """Folder of the newest finished version of table ``name``, or None if there is none."""
     versions = _versions(spark, f"{root}/{name}")
@@ -50,7 +85,8 @@ def read_current(spark: SparkSession, root: str, name: str, schema: T.StructType
     if folder is None:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(folder)
+    buckets = bucket_copies(spark, root, name)
+    return reader.parquet(*(newest for newest, *_ in buckets.values())) if buckets else reader.parquet(folder)
 
 
 def read_or_empty(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -60,6 +96,12 @@ def read_or_empty(spark: SparkSession, root: str, name: str, schema: T.StructTyp
     return current if current is not None else spark.createDataFrame([], schema)
 
 
+def next_version(spark: SparkSession, root: str, name: str) -> str:
+    """The folder for the next version of table ``name``; a lost write keeps its number."""
+    versions = _versions(spark, f"{root}/{name}", finished=False)
+    return f"{root}/{name}/v{(versions[-1] + 1) if versions else 0}"
+
+
 def replace_table(
     spark: SparkSession,
     df: DataFrame,
@@ -68,19 +110,21 @@ def replace_table(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
+    tally: Tally | None = None,
 ) -> str:
     """Write ``df`` as the next version of table ``name`` and return its folder.
 
     With ``cluster_by`` rows are range-partitioned on those columns and sorted within each file
-    by (cluster_by, sort_by), so a lookup by key reads few files and row groups.
+    by (cluster_by, sort_by), so a lookup by key reads few files and row groups.  ``tally`` counts the rows.
     """
-    versions = _versions(spark, f"{root}/{name}", finished=False)  # a lost write keeps its number
-    folder = f"{root}/{name}/v{(versions[-1] + 1) if versions else 0}"
+    folder = next_version(spark, root, name)
     out = df
     if cluster_by:
         out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by, *sort_by)
     elif partition_by:
         out = out.hint("rebalance", *partition_by)
+    if tally:
+        out = tally.over(out)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -20,7 +20,7 @@ from starlathe.plans.common import PLAY_KEY, is_play, ts_millis, user_int
 from starlathe.plans.music_star import plays_hashed_from
 from starlathe.plans.star_loads import staged_activity_log
 from starlathe.session import work_dir
-from starlathe.sources.storage import read_current, replace_table
+from starlathe.sources.buckets import BucketTable
 from starlathe.sources.tables import Tables
 from starlathe.streaming.sources import run_available, stream_table
 
@@ -54,7 +54,7 @@ def streaming_hourly_plays(spark: SparkSession, tables_dir: str, out_root: str |
     """Plays per UTC hour, kept current from the log stream.
 
     Plays are deduplicated on their key, then counted in one-hour event-time windows; each micro-batch emits the windows it changed with their running
-    counts, and those replace the stored rows of the hourly table.
+    counts, and those replace the stored rows of the hourly table, of which only their buckets are written.
     """
     root = _root(spark, out_root, "hourly_plays")
     plays = (
@@ -67,16 +67,13 @@ def streaming_hourly_plays(spark: SparkSession, tables_dir: str, out_root: str |
     hourly = hourly.select(F.col("w.start").alias("window_start"), "plays")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        session = batch.sparkSession
-        current = read_current(session, root, "hourly_plays")
-        merged = upsert_last_write(current, batch, ["window_start"], [])
-        replace_table(session, merged, root, "hourly_plays")
+        hours(batch.sparkSession).merge(batch, lambda current, new: upsert_last_write(current, new, ["window_start"], []))
+
+    def hours(session: SparkSession) -> BucketTable:
+        return BucketTable(session, root, "hourly_plays", schemas.HOURLY_PLAYS, "window_start")
 
     run_available(hourly.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoint")
-    result = read_current(spark, root, "hourly_plays")
-    return result if result is not None else spark.createDataFrame([], "window_start timestamp, plays bigint")
+    return hours(spark).read()
 
 
 # Stored columns of the streamed users table: the answer plus the rest of its event's order key.
@@ -101,18 +98,14 @@ def streaming_user_upsert(spark: SparkSession, tables_dir: str, out_root: str |
     ).where(F.col("user_id").isNotNull())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         newest = last_per_key(batch, ["user_id"], USER_ORDER)
-        current = read_current(session, root, "users")
-        both = newest if current is None else current.select(*newest.columns).unionByName(newest)
-        replace_table(session, last_per_key(both, ["user_id"], USER_ORDER), root, "users")
+        users(batch.sparkSession).merge(newest, lambda current, new: last_per_key(current.unionByName(new), ["user_id"], USER_ORDER))
+
+    def users(session: SparkSession) -> BucketTable:
+        return BucketTable(session, root, "users", events.schema, "user_id")
 
     run_available(events.writeStream.outputMode("append").foreachBatch(merge), f"{root}/_checkpoint")
-    users = read_current(spark, root, "users")
-    if users is None:
-        return spark.createDataFrame([], "user_id int, first_name string, last_name string, gender string, "
-                                         "level string, location string, last_seen timestamp")
-    return users.select(*USER_COLUMNS)
+    return users(spark).read().select(*USER_COLUMNS)
 
 
 def streaming_arrivals_dedup(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
