@@ -13,15 +13,22 @@ group size / QUANTILE_ACCURACY.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starlathe.plans.arrival_reports import stays_by_visa
 from starlathe.plans.common import PLAY_KEY, listener, plays, ts_millis
+from starlathe.session import work_dir
+from starlathe.sources.storage import read_or_empty, replace_table
 from starlathe.sources.tables import Tables
 
 # log2 of the number of buckets of the distinct-count sketches (standard error about 0.8%).
 SKETCH_LG_K = 14
+# Stored summaries of listeners, one row for each day of plays.
+DAILY_LISTENERS = T.StructType([T.StructField("day", T.DateType()), T.StructField("listeners", T.BinaryType())])
 # Accuracy of the quantile summaries: ranks are off by at most group size / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -75,3 +82,41 @@ def approx_stay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "visa_code", "trips", F.col("q")[0].cast("double").alias("median_stay"), F.col("q")[1].cast("double").alias("p95_stay")
     )
+
+
+def add_daily_listeners(log: DataFrame, root: str) -> None:
+    """Add the listeners of these log rows to the stored summary of each day.  Rows may come late or
+    again: a summary is a set, so it only takes in listeners it doesn't know."""
+    spark = log.sparkSession
+    heard = plays(log).where(listener().isNotNull())
+    new = heard.groupBy(F.to_date(ts_millis()).alias("day")).agg(F.hll_sketch_agg(listener(), SKETCH_LG_K).alias("listeners"))
+    both = read_or_empty(spark, root, "daily_listeners", DAILY_LISTENERS).unionByName(new)
+    replace_table(spark, both.groupBy("day").agg(F.hll_union_agg("listeners").alias("listeners")), root, "daily_listeners")
+
+
+def rolling_listeners(spark: SparkSession, root: str, windows: Sequence[int] = (7, 28)) -> DataFrame:
+    """For every day from the first to the last, the estimated distinct listeners of the days up to it,
+    from the stored summaries alone.
+
+    Each summary is handed to the days whose windows it lies in: a few kilobytes for each day and
+    window day, whatever the length of the log."""
+    daily = read_or_empty(spark, root, "daily_listeners", DAILY_LISTENERS)
+    first, last = daily.agg(F.min("day"), F.max("day")).first()
+    days = F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"))).alias("day")  # none without plays
+    empty = spark.range(1).select(days, F.lit(None).cast("binary").alias("listeners"), F.lit(0).alias("ago"))
+    handed = daily.select("day", "listeners", F.explode(F.sequence(F.lit(0), F.lit(max(windows) - 1))).alias("ago"))
+    handed = handed.withColumn("day", F.date_add("day", F.col("ago"))).where(F.col("day") <= F.lit(last).cast("date"))
+
+    def listeners(days: int) -> Column:
+        union = F.hll_union_agg(F.when(F.col("ago") < days, F.col("listeners")))
+        return F.coalesce(F.hll_sketch_estimate(union), F.lit(0)).cast("double").alias(f"listeners_{days}d")
+
+    return handed.unionByName(empty).groupBy("day").agg(*map(listeners, windows))
+
+
+def approx_rolling_listeners(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Estimated distinct listeners of the last 7 and 28 days for every day, within 5 %.  The log is added
+    to the daily summaries below ``out_root``, so later calls can pass new log rows only."""
+    root = out_root or work_dir(spark, "daily_listeners")
+    add_daily_listeners(Tables(spark, tables_dir)("activity_log"), root)
+    return rolling_listeners(spark, root)

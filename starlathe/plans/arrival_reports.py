@@ -9,11 +9,12 @@ number before the second, small aggregation per report key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starlathe.functions.calendar import date_from_1960
 from starlathe.plans.arrivals import MODES, PORT_DIMENSION_SQL, VISAS, city_dimension_from, port_dimension_from
+from starlathe.sources.storage import stored
 from starlathe.sources.tables import Tables
 
 
@@ -353,3 +354,61 @@ SELECT visatype, count(*) AS arrivals, count(CASE WHEN days_over > 0 THEN 1 END)
        count(CASE WHEN days_over > 0 THEN 1 END) / count(*) AS overstay_share
 FROM a GROUP BY visatype
 """
+
+
+# --- visitors present ----------------------------------------------------------------------------
+
+def visitors_present_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visitors staying in each destination state on every day from its first arrival to its last
+    departure, with the stays that start and end that day.
+
+    Stays are counted by their first and last days and summed up along the days, so a long stay costs
+    no more than a short one."""
+    arrived, left = F.col("arrdate").cast("int"), F.col("depdate").cast("int")
+    stays = (
+        Tables(spark, tables_dir)("raw_arrivals").select("cicid", "i94addr", arrived.alias("arrived"), left.alias("left"))
+        .dropDuplicates(["cicid"]).where((F.col("arrived") != 0) & (F.col("left") >= F.col("arrived")))
+    )
+    changes = stays.select("i94addr", F.inline(F.array(
+        F.struct(F.col("arrived").alias("day"), F.lit(1).alias("arrivals"), F.lit(0).alias("departures")),
+        F.struct(F.col("left").alias("day"), F.lit(0).alias("arrivals"), F.lit(1).alias("departures")),
+    )))
+    days = stays.groupBy("i94addr").agg(F.sequence(F.min("arrived"), F.max("left")).alias("days"))
+    all_days = days.select("i94addr", F.explode("days").alias("day"), F.lit(0).alias("arrivals"), F.lit(0).alias("departures"))
+    daily = changes.unionByName(all_days).groupBy("i94addr", "day").agg(F.sum("arrivals").alias("arrivals"), F.sum("departures").alias("departures"))
+    so_far = Window.partitionBy("i94addr").orderBy("day")
+    present = F.sum(F.col("arrivals") - F.col("departures")).over(so_far) + F.col("departures")
+    return daily.select("i94addr", date_from_1960(F.col("day"), zero_is_missing=False).alias("day"), "arrivals", "departures", present.alias("present"))
+
+
+VISITORS_PRESENT_DAILY_SQL = """
+WITH c AS (SELECT DISTINCT cicid, i94addr, CAST(trunc(arrdate) AS INTEGER) AS a, CAST(trunc(depdate) AS INTEGER) AS d FROM raw_arrivals),
+s AS (SELECT * FROM c WHERE a <> 0 AND d >= a),
+g AS (SELECT i94addr, unnest(range(min(a), max(d) + 1)) AS n FROM s GROUP BY i94addr)
+SELECT g.i94addr, DATE '1960-01-01' + CAST(g.n AS INTEGER) AS day, count(*) FILTER (s.a = g.n) AS arrivals,
+       count(*) FILTER (s.d = g.n) AS departures, count(s.cicid) AS present
+FROM g LEFT JOIN s ON s.i94addr IS NOT DISTINCT FROM g.i94addr AND g.n BETWEEN s.a AND s.d
+GROUP BY g.i94addr, g.n
+"""
+
+
+# --- ports alike ---------------------------------------------------------------------------------
+
+def port_visitor_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every port the port whose visitors come from the most similar mix of countries of residence,
+    by the cosine of their distinct arrivals from each country.
+
+    Ports only meet in the countries that they share.  The tables that meet have one row for each port
+    and country, so they don't grow with the number of arrivals."""
+    seen = _admission(Tables(spark, tables_dir)("raw_arrivals")).where("i94port is not null and i94res is not null")
+    visitors = seen.select("i94port", "i94res", "admnum").distinct()
+    arrivals = visitors.groupBy("i94port").agg(F.count_distinct("admnum").alias("arrivals"))
+    profiles = visitors.groupBy("i94port", "i94res").agg(F.count("*").cast("double").alias("n"))
+    lengths = profiles.groupBy("i94port").agg(F.sqrt(F.sum(F.col("n") * F.col("n"))).alias("length"))
+    shares = stored(profiles.join(lengths, "i94port").select("i94port", "i94res", (F.col("n") / F.col("length")).alias("share")), "port-profiles")
+    others = shares.select(F.col("i94port").alias("similar_port"), "i94res", F.col("share").alias("other_share"))
+    pairs = shares.join(others, "i94res").where("i94port <> similar_port").groupBy("i94port", "similar_port").agg(
+        F.sum(F.col("share") * F.col("other_share")).alias("similarity")
+    )
+    best = pairs.groupBy("i94port").agg(F.max(F.struct("similarity", "similar_port")).alias("best"))
+    return arrivals.join(best, "i94port", "left").select("i94port", "arrivals", "best.similar_port", "best.similarity")

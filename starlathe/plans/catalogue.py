@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlathe.plans.common import plays, ts_millis
+from starlathe.operators.components import components
+from starlathe.plans.common import PLAY_KEY, plays, ts_millis
 from starlathe.sources.tables import Tables
 
 
@@ -104,3 +105,61 @@ SELECT p.artist, count(*) AS plays, count(*) FILTER (WHERE matched) AS matched_p
 FROM p LEFT JOIN c ON c.artist_name = p.artist
 GROUP BY p.artist
 """
+
+
+# --- repairs -------------------------------------------------------------------------------------
+
+def _plain(text: str) -> Column:
+    """A title or name without its case and outer spaces."""
+    return F.lower(F.trim(text))
+
+
+def play_match_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Songs as played that no catalogue record matches exactly, with the catalogue song meant.
+
+    That is the one with the same title and artist, case and outer spaces aside, whose length is
+    nearest; songs without one are missing in the catalogue.  Plays are counted by title, artist and
+    length before they meet the catalogue, so a popular song is looked up once."""
+    t = Tables(spark, tables_dir)
+    played = plays(t("activity_log")).where("song is not null and artist is not null")
+    songs = played.select(*PLAY_KEY, "song", "artist", "length").distinct().groupBy("song", "artist", "length").agg(F.count("*").alias("plays"))
+    records = t("song_records").where("song_id is not null").select("song_id", "title", "artist_name", "duration").distinct()
+    exact = records.select(F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")).distinct()
+    unmatched = songs.join(exact, ["song", "artist", "length"], "left_anti").withColumns({"_title": _plain("song"), "_artist": _plain("artist")})
+    near = records.select(_plain("title").alias("_title"), _plain("artist_name").alias("_artist"), "song_id", "duration")
+    gap = F.round(F.abs(F.col("duration") - F.col("length")), 5).alias("duration_gap")
+    found = unmatched.join(near, ["_title", "_artist"], "left").groupBy("song", "artist", "length", "plays").agg(
+        F.min(F.when(F.col("song_id").isNotNull(), F.struct(gap, "song_id"))).alias("best")
+    )
+    return found.select("song", "artist", "length", "plays", "best.song_id", "best.duration_gap")
+
+
+PLAY_MATCH_REPAIR_SQL = """
+WITH p AS (SELECT DISTINCT sessionId, itemInSession, song, artist, length FROM activity_log
+           WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL),
+r AS (SELECT DISTINCT song_id, title, artist_name, duration FROM song_records WHERE song_id IS NOT NULL),
+u AS (SELECT song, artist, length, count(*) AS plays FROM p
+      WHERE NOT EXISTS (SELECT 1 FROM r WHERE title = song AND artist_name = artist AND duration = length) GROUP BY ALL),
+c AS (SELECT u.*, r.song_id, round(abs(r.duration - u.length), 5) AS duration_gap,
+             row_number() OVER (PARTITION BY song, artist, length ORDER BY round(abs(r.duration - u.length), 5), song_id) AS n
+      FROM u LEFT JOIN r ON lower(trim(title, ' ')) = lower(trim(song, ' ')) AND lower(trim(artist_name, ' ')) = lower(trim(artist, ' ')))
+SELECT song, artist, length, plays, song_id, duration_gap FROM c WHERE n = 1
+"""
+
+
+def song_catalogue_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One master id for all song ids that denote the same song: ids with the same title and the same
+    artist id or artist name, directly or by way of others.
+
+    Every id is linked to the smallest one with its title and artist, not to all of them, so a common
+    title adds no more links than it has songs."""
+    records = Tables(spark, tables_dir)("song_records").where("song_id is not null")
+    shared = records.select("song_id", _plain("title").alias("title"), F.explode(F.array(
+        F.struct(F.lit("id").alias("kind"), F.col("artist_id").alias("artist")), F.struct(F.lit("name").alias("kind"), _plain("artist_name").alias("artist")),
+    )).alias("by")).where("by.artist is not null and title is not null").distinct()
+    least = shared.groupBy("title", "by").agg(F.min("song_id").alias("b"))
+    linked = components(shared.join(least, ["title", "by"]).select(F.col("song_id").alias("a"), "b"))
+    named = records.select("song_id").distinct().join(linked, F.col("song_id") == F.col("id"), "left").select(
+        "song_id", F.coalesce("component", "song_id").alias("master_id")
+    )
+    return named.join(named.groupBy("master_id").agg(F.count("*").alias("song_ids")), "master_id").select("song_id", "master_id", "song_ids")

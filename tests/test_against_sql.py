@@ -7,7 +7,7 @@ import pytest
 
 from inputs import duck, table_dirs
 from frames import assert_same_rows
-from starlathe.plans import arrival_reports, arrivals, catalogue, listening, music_star, quality
+from starlathe.plans import arrival_reports, arrivals, catalogue, charts, listening, music_star, quality
 
 CASES = {
     "top_played_songs": (listening.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
@@ -25,6 +25,9 @@ CASES = {
     "ambiguous_song_matches": (catalogue.ambiguous_song_matches, catalogue.AMBIGUOUS_SONG_MATCHES_SQL),
     "arrivals_by_port_month": (arrival_reports.arrivals_by_port_month, arrival_reports.ARRIVALS_BY_PORT_MONTH_SQL),
     "arrivals_by_country_visa": (arrival_reports.arrivals_by_country_visa, arrival_reports.ARRIVALS_BY_COUNTRY_VISA_SQL),
+    "visitors_present_daily": (arrival_reports.visitors_present_daily, arrival_reports.VISITORS_PRESENT_DAILY_SQL),
+    "play_match_repair": (catalogue.play_match_repair, catalogue.PLAY_MATCH_REPAIR_SQL),
+    "weekly_song_chart": (charts.weekly_song_chart, charts.WEEKLY_SONG_CHART_SQL),
     "port_dimension": (arrivals.port_dimension, arrivals.PORT_DIMENSION_SQL),
     "country_dimension": (arrivals.country_dimension, arrivals.COUNTRY_DIMENSION_SQL),
     "arrivals_by_state_population": (
