@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlathe.llm.batches import let
+from starlathe.llm.batches import let, stored
 
 def _words(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
@@ -60,33 +60,51 @@ def _equal_lines(left: Column, right: Column) -> Column:
     return F.coalesce(F.nullif(F.array_position(same, F.lit(False)), F.lit(0)) - 1, size).cast("int")
 
 
-def repeated_runs(documents: DataFrame, lines: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
-    """``(doc_id, runs)``: for each document with repetitions, the runs of lines (from 0, end
-    exclusive, blank lines not counted) that repeat an earlier place."""
+def _coded(documents: DataFrame, lines: int, window: int, long_line: int) -> DataFrame:
+    """``(doc_id, content, hashes, places)``: for each text a hash of it, one of each line that isn't
+    blank, and its fingerprints."""
     filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
     hashed = (
-        documents.where("text is not null and doc_id is not null").select("doc_id", filled.alias("lines")).where(F.size("lines") > 0)
+        documents.where("text is not null and doc_id is not null").select("doc_id", F.xxhash64("text").alias("content"), filled.alias("lines"))
+        .where(F.size("lines") > 0)
         .select(
-            "doc_id", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"))).alias("hashes"),
+            "doc_id", "content", F.transform("lines", lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"))).alias("hashes"),
             F.transform("lines", _words).alias("words"),
         )
     )
+    places = let(F.col("hashes"), lambda h: let(F.col("words"), lambda w: _fingerprints(h, w, lines, window, long_line)))
+    return stored(hashed.select("doc_id", "content", F.col("hashes.a").alias("hashes"), places.alias("places")), "line-hashes")
+
+
+def _around(at: Column, size: Column, reach: int) -> tuple[Column, Column]:
+    """The hashes of the lines before a run, the nearest first, and of those after it."""
+    first = F.greatest(at - reach, F.lit(1))
+    return F.reverse(F.slice("hashes", first, at - first)), F.slice("hashes", at + size, F.lit(reach))
+
+
+def repeated_runs(documents: DataFrame, lines: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
+    """``(doc_id, content, runs)``: for each document with repetitions, named by its id and a hash of its
+    text, the runs of lines (from 0, end exclusive, blank lines not counted) that repeat an earlier
+    place."""
+    coded = _coded(documents, lines, window, long_line)
+    places = coded.select("doc_id", "content", F.inline("places"))
+    place = F.struct("doc_id", "content", "at")
+    firsts = places.groupBy("key", "size").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    matches = places.join(firsts, ["key", "size"]).where(place > F.col("first")).drop("key")
+    # Only now are the lines around fetched, for the few places that repeat.
     reach = lines + window
-    first_before = F.greatest(F.col("at") - reach, F.lit(1))
-    places = (
-        hashed.select("doc_id", "hashes", F.inline(let(F.col("hashes"), lambda h: let(F.col("words"), lambda w: _fingerprints(h, w, lines, window, long_line)))))
-        .select(
-            "doc_id", "at", "size", "key", F.reverse(F.slice("hashes", first_before, F.col("at") - first_before)).alias("before"),
-            F.slice("hashes", F.col("at") + F.col("size"), F.lit(reach)).alias("after"),
-        )
+    before, after = _around(F.col("at"), F.col("size"), reach)
+    matches = matches.join(coded.select("doc_id", "content", "hashes").dropDuplicates(["doc_id", "content"]), ["doc_id", "content"]).select(
+        "doc_id", "content", "at", "size", "first", before.alias("before"), after.alias("after")
     )
-    place = F.struct("doc_id", "at", "before", "after")
-    firsts = places.groupBy("key", "size").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    matches = places.join(firsts, ["key", "size"]).where(F.struct("doc_id", "at") > F.struct("first.doc_id", "first.at"))
-    start = F.col("at") - 1 - _equal_lines(F.col("before"), F.col("first.before"))
-    end = F.col("at") - 1 + F.col("size") + _equal_lines(F.col("after"), F.col("first.after"))
-    runs = matches.select("doc_id", F.struct(start.alias("first"), end.alias("end")).alias("run"))
-    return runs.groupBy("doc_id").agg(F.array_sort(F.collect_set("run")).alias("runs"))
+    sources = coded.select(F.col("doc_id").alias("first_id"), F.col("content").alias("first_content"), "hashes")
+    sources = sources.dropDuplicates(["first_id", "first_content"])
+    same = (F.col("first.doc_id") == F.col("first_id")) & (F.col("first.content") == F.col("first_content"))
+    first_before, first_after = _around(F.col("first.at"), F.col("size"), reach)
+    start = F.col("at") - 1 - _equal_lines(F.col("before"), first_before)
+    end = F.col("at") - 1 + F.col("size") + _equal_lines(F.col("after"), first_after)
+    runs = matches.join(sources, same).select("doc_id", "content", F.struct(start.alias("first"), end.alias("end")).alias("run"))
+    return runs.groupBy("doc_id", "content").agg(F.array_sort(F.collect_set("run")).alias("runs"))
 
 
 def delete_repeats(documents: DataFrame, lines: int = 3, window: int = 2, long_line: int = 50) -> DataFrame:
@@ -96,19 +114,20 @@ def delete_repeats(documents: DataFrame, lines: int = 3, window: int = 2, long_l
     Any run of ``lines + window - 1`` lines or more that repeats one place is found, and any shorter
     one of ``long_line`` words or more; no other run below ``lines`` lines is deleted.  Blank
     lines don't count and are never deleted.  A null text stays null and has no lines; a
-    document may become empty.  Rows that repeat a ``doc_id`` are taken as one document each and get
-    the same lines deleted; other columns stay.  Input columns named like the added ones are
-    replaced.
+    document may become empty.  Rows with the same ``doc_id`` and different texts are documents of their
+    own; rows with the same id and text are one document and all keep or lose the same lines.  Rows
+    without a ``doc_id`` stay as they are.  Other columns stay.  Input columns named like the added
+    ones are replaced.
     """
-    rows = documents.drop("n_lines", "n_deleted")
-    runs = repeated_runs(documents, lines, window, long_line).withColumnRenamed("runs", "_runs")
+    rows = documents.drop("n_lines", "n_deleted").withColumn("_content", F.xxhash64("text"))
+    runs = repeated_runs(documents, lines, window, long_line).withColumnsRenamed({"runs": "_runs", "content": "_content"})
     deleted = F.array_distinct(F.flatten(F.transform("_runs", lambda r: F.sequence(r["first"], r["end"] - 1))))
     changed = F.when(F.col("_runs").isNotNull(), let(F.split("text", "\n"), lambda lines: let(deleted, lambda gone: _without(lines, gone))))
-    joined = rows.join(runs, "doc_id", "left").withColumn("_changed", changed)
+    joined = rows.join(runs, ["doc_id", "_content"], "left").withColumn("_changed", changed)
     text = F.coalesce("_changed.text", "text").alias("text")
     n_lines = F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1
     return joined.select(
-        *[text if c == "text" else F.col(c) for c in rows.columns],
+        *[text if c == "text" else F.col(c) for c in rows.columns if c != "_content"],
         F.coalesce(n_lines, F.lit(0)).cast("long").alias("n_lines"), F.coalesce("_changed.n", F.lit(0)).cast("long").alias("n_deleted"),
     )
 

@@ -112,6 +112,15 @@ def test_short_runs_of_many_words_are_deleted(documents, sizes):
     assert rows[41].n_deleted == 0
 
 
+def test_rows_with_one_id_are_documents_of_their_own(documents):
+    long_lines = [" ".join(f"{name}{i}" for i in range(60)) for name in "abc"]
+    texts = ["\n".join(long_lines[:2]), "\n".join(long_lines[1:]), long_lines[2], long_lines[2], long_lines[0]]
+    kept = [(r.doc_id, r.text) for r in line_dedup.delete_repeats(documents(texts, ids=[1, 2, 2, 2, None])).collect()]
+    assert kept.count((None, long_lines[0])) == 1
+    assert {line for _, text in kept for line in text.split("\n") if line} == set(long_lines)
+    assert sum(long_lines[1] in text for _, text in kept) == 1
+
+
 def test_line_dedup_against_brute_force(documents):
     choice = random.Random(5)
     pool = [f"line {i} of the text" for i in range(300)]
