@@ -4,8 +4,8 @@ Two sets that are alike enough must share a shingle among the first few of each,
 shingles are put in.  This holds for every order at once, so candidates come from one order and
 must also pass two others before their whole sets are compared:
 
-* The first order puts common shingles last and the others by hash, so that a passage which many
-  documents quote makes no candidates of them.
+* The first order puts rare shingles first.  A shingle that no other document has makes no candidates,
+  and most documents have enough of these to fill their first few, so they are done at once.
 * The second and third are two other hashes.
 
 Pairs that differ in too many shingles are mostly known before that, by comparing bitmaps: each bit
@@ -37,13 +37,13 @@ BASE = 0x9E3779B97F4A7C15 | 1
 MIX = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 OTHER_ORDERS = (np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F))
 
-# The first order counts shingles whose hash lies in this first part of all hashes.  The shingles
-# that candidates are made from nearly always do.
+# The first order counts shingles whose hash lies in this first part of all hashes, and puts the others
+# behind them.  With a third of all shingles, the first few of a document nearly always lie in it.
 COUNTED = 0.3
-COMMON = 40  # documents from which on a shingle is common
-MOST_COMMON = 1_000_000  # common shingles that are told to all tasks: 4 bytes each
+FIRST_UNCOUNTED = int(COUNTED * 2**64)
 PARITY_WORDS = 8  # 64-bit words in a document's bitmap
-PAIRS_PER_ROW = 30  # candidate pairs for each row of a list from which on lists are not multiplied out
+PAIRS_PER_ROW = 3  # candidate pairs for each row of a list from which on lists are not multiplied out
+TOLD_TO_ALL = 1_000_000  # document ids that may be sent to all tasks instead of dealing out the texts
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -65,7 +65,8 @@ def word_hashes(text: str) -> np.ndarray:
     inside = np.concatenate([[False], (b != 32) & ((b < 9) | (b > 13)), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     power, inverse = _powers(1 << max(16, len(b).bit_length()))
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(b * power[:len(b)])])
+    codes = b + np.uint64(1)  # a zero byte counts too
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(codes * power[:len(b)])])
     starts, ends = edges[::2], edges[1::2]
     return _mix((sums[ends] - sums[starts]) * inverse[np.minimum(starts, len(inverse) - 1)])
 
@@ -95,67 +96,73 @@ def parities(hashes: np.ndarray) -> np.ndarray:
 
 def _may_be_alike(percent: int) -> Column:
     """False only for pairs of texts whose sizes or bitmaps rule out that they are alike."""
-    differ = sum(F.bit_count(F.get("parity", F.lit(i)).bitwiseXOR(F.get("other_parity", F.lit(i)))) for i in range(PARITY_WORDS))
-    sizes = 100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")
-    return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size")))
+    differ = sum(F.bit_count(F.get("a_parity", F.lit(i)).bitwiseXOR(F.get("b_parity", F.lit(i)))) for i in range(PARITY_WORDS))
+    sizes = 100 * F.least("a_size", "b_size") >= percent * F.greatest("a_size", "b_size")
+    return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("a_size") + F.col("b_size")))
 
 
-def _common(documents: DataFrame, words: int) -> np.ndarray:
-    """The first 32 bits of the most common shingles, sorted.  Any choice gives a valid order and
-    so the same result; this one keeps the lists of candidates short."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.uint64(int(COUNTED * 2**64))
-        for batch in small_batches(batches):
-            sets = [shingles(t, words) for t in texts_of(batch)]
-            counted = np.concatenate([_short(s[:np.searchsorted(s, end)]) for s in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(counted.view(np.int32))], names=["shingle"])
-
-    counts = documents.select("text").mapInArrow(run, "shingle int").groupBy("shingle").count()
-    rows = counts.where(F.col("count") >= COMMON).orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).toArrow()
-    return np.sort(rows["shingle"].to_numpy().astype(np.int32).view(np.uint32))
+def _first_few(size: int, percent: int) -> int:
+    """How many of a set's first shingles are sure to hold one that any set alike has among its own."""
+    return size + percent * -size // 100 + 1 if size else 0
 
 
-def _sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """``(id, size, set_key, parity, first, second, third)``: how many shingles a document has, a key
-    that equal sets share, their bitmap, and its first shingles in the three orders."""
-    common = documents.sparkSession.sparkContext.broadcast(_common(documents, words))
-    longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
+def _tokens(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(id, size, set_key, first_few, tokens)``: how many shingles a document has, a key that equal sets
+    share, and all shingles that can be among its first few in the first order."""
     schema = T.StructType([
         documents.schema["id"], T.StructField("size", T.LongType()), T.StructField("set_key", T.BinaryType()),
-        T.StructField("parity", longs), T.StructField("first", longs), T.StructField("second", ints), T.StructField("third", ints),
+        T.StructField("first_few", T.IntegerType()), T.StructField("tokens", T.ArrayType(T.LongType())),
     ])
 
-    def sketch(text: str) -> tuple:
-        found = shingles(text, words)
-        first_few = len(found) + percent * -len(found) // 100 + 1 if len(found) else 0
-        late = np.isin(_short(found[:np.searchsorted(found, np.uint64(int(COUNTED * 2**64)))]), common.value)
-        late = np.concatenate([late, np.zeros(len(found) - len(late), bool)])
-        first = np.concatenate([found[~late][:first_few], found[late]])[:first_few]
-        others = [_short(np.sort(_mix(found * order))[:first_few]).view(np.int32) for order in OTHER_ORDERS]
-        key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
-        return len(found), key, parities(found), first.view(np.int64), *others
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sizes, keys, parity, first, second, third = zip(*map(sketch, texts_of(batch)))
+            sets = [shingles(t, words) for t in texts_of(batch)]
+            few = [_first_few(len(s), percent) for s in sets]
+            tokens = [s[:max(np.searchsorted(s, np.uint64(FIRST_UNCOUNTED)), n)].view(np.int64) for s, n in zip(sets, few)]
+            keys = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), list_array(parity, pa.int64()),
-                 list_array(first, pa.int64()), list_array(second, pa.int32()), list_array(third, pa.int32())], names=schema.names,
+                [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(keys, pa.binary()), pa.array(few, pa.int32()), list_array(tokens, pa.int64())],
+                names=schema.names,
             )
 
     return documents.select("id", "text").mapInArrow(run, schema)
 
 
-def _sets(documents: DataFrame, words: int) -> DataFrame:
-    schema = T.StructType([documents.schema["id"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+def _candidates(distinct: DataFrame) -> DataFrame:
+    """``(id, tokens)``: the first few shingles in the first order, without those that no other document
+    has; documents without any are left out."""
+    rows = distinct.select("id", F.explode("tokens").alias("shingle"))
+    shared = rows.join(rows.groupBy("shingle").count().where("count > 1"), "shingle")
+    uncounted = (F.col("shingle") < 0) | (F.col("shingle") >= FIRST_UNCOUNTED)
+    in_order = F.array_sort(F.collect_list(F.struct(uncounted.alias("uncounted"), "count", "shingle")))
+    ordered = shared.groupBy("id").agg(in_order.alias("shared"))
+    left = F.col("first_few") - (F.col("n") - F.size("shared"))  # after those that only this document has
+    sizes = distinct.select("id", "first_few", F.size("tokens").alias("n"))
+    return ordered.join(sizes, "id").where(left > 0).select("id", F.slice("shared.shingle", F.lit(1), left).alias("tokens"))
+
+
+def _sketches(documents: DataFrame, candidates: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(id, size, parity, second, third, shingles)`` of the candidates: their bitmaps, their first
+    shingles in the other two orders, and their whole sets."""
+    longs, ints = T.ArrayType(T.LongType()), T.ArrayType(T.IntegerType())
+    schema = T.StructType([
+        documents.schema["id"], T.StructField("size", T.LongType()), T.StructField("parity", longs), T.StructField("second", ints),
+        T.StructField("third", ints), T.StructField("shingles", longs),
+    ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            sets = [shingles(t, words).view(np.int64) for t in texts_of(batch)]
-            yield pa.RecordBatch.from_arrays([batch["id"], list_array(sets, pa.int64())], names=schema.names)
+            sets = [shingles(t, words) for t in texts_of(batch)]
+            firsts = [[_short(np.sort(_mix(s * order))[:_first_few(len(s), percent)]).view(np.int32) for s in sets] for order in OTHER_ORDERS]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], pa.array(map(len, sets), pa.int64()), list_array([*map(parities, sets)], pa.int64()),
+                 *(list_array(few, pa.int32()) for few in firsts), list_array([s.view(np.int64) for s in sets], pa.int64())], names=schema.names,
+            )
 
-    return documents.select("id", "text").mapInArrow(run, schema)
+    ids = candidates.select("id").distinct()
+    if candidates.count() <= TOLD_TO_ALL:
+        ids = F.broadcast(ids)
+    return documents.select("id", "text").join(ids, "id", "left_semi").mapInArrow(run, schema)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
@@ -165,51 +172,44 @@ def _with_both(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFr
     return pairs
 
 
-def _verified(pairs: DataFrame, sketches: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs that are alike: they pass the other two orders, and then their whole sets are
-    compared."""
-    near = _with_both(pairs, sketches, ["second", "third"])
+def _verified(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are alike: they pass the bitmaps and the other two orders, and then their whole sets
+    are compared."""
+    near = _with_both(pairs, sketches, ["size", "parity", "second", "third"]).where(_may_be_alike(percent))
     near = near.where(F.arrays_overlap("a_second", "b_second") & F.arrays_overlap("a_third", "b_third"))
-    near = stored(near.select("a", "b"), "candidates")
-    members = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = stored(_sets(documents.join(members, "id", "left_semi"), words), "sets")
-    compared = _with_both(near, sets, ["shingles"])
+    compared = _with_both(stored(near.select("a", "b"), "candidates"), sketches, ["shingles"])
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     either = F.size("a_shingles") + F.size("b_shingles") - shared
     return compared.where(100 * shared >= percent * either).select("a", "b")
 
 
-def _links(lists: DataFrame, sketches: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame | None:
-    """``(id, component)`` of all texts that are linked, from lists ``(shingle, id, size)``."""
-    spark = lists.sparkSession
+def _links(candidates: DataFrame, sketches: DataFrame, percent: int) -> DataFrame | None:
+    """``(id, component)`` of all texts that are linked; None if none is."""
     links = groups = None
-    rows = lists.withColumn("group", F.col("id"))
     before = float("inf")
     for turn in count():
-        if groups is not None:  # lists that are done stay so
-            rows = rows.drop("group", "pairs").join(groups.withColumnRenamed("component", "group"), "id", "left").withColumn("group", F.coalesce("group", "id"))
+        named = candidates.withColumn("group", F.col("id"))
+        if groups is not None:
+            named = candidates.join(groups, "id", "left").withColumn("group", F.coalesce("component", "id"))
+        rows = stored(named.select("id", "group", F.explode("tokens").alias("shingle")), "lists")
         of_group = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"))
         open_lists = of_group.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("done")).where("n * n > done")
-        open_pairs = (F.col("n") - F.col("done") / F.col("n")) / 2  # for each row of a list
-        rows = rows.join(open_lists.withColumn("pairs", open_pairs).select("shingle", "pairs"), "shingle")
-        rows = stored(rows if turn else rows.join(sketches.select("id", "parity"), "id"), "open-lists")
-        work = rows.agg(F.count("*").alias("rows"), F.sum("pairs").alias("pairs")).first()
+        open_lists = stored(open_lists, "open-lists")
+        work = open_lists.agg(F.sum("n").alias("rows"), F.sum((F.col("n") * F.col("n") - F.col("done")) / 2).alias("pairs")).first()
         if not work["rows"]:
-            break
+            return groups
         # Multiply out what is short, and what a turn has hardly shortened: texts that aren't alike.
         last = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > 0.7 * before
         before = work["pairs"]
-        one = F.struct("id", "size", "group", "parity")
-        others = rows if last else rows.groupBy("shingle").agg(F.min_by(one, F.xxhash64("id", F.lit(turn))).alias("one")).select("shingle", "one.*")
-        pairs = rows.join(others.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "group", "parity")]), "shingle")
-        pairs = pairs.where((F.col("group") != F.col("other_group")) & _may_be_alike(percent))
+        rows = rows.join(open_lists.select("shingle"), "shingle")
+        others = rows if last else rows.groupBy("shingle").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(turn))).alias("one")).select("shingle", "one.*")
+        pairs = rows.join(others.withColumnsRenamed({"id": "other_id", "group": "other_group"}), "shingle").where(F.col("group") != F.col("other_group"))
         pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
-        new = stored(_verified(pairs, sketches, documents, words, percent), "links")
+        new = stored(_verified(pairs, sketches, percent), "links")
         links = new if links is None else links.union(new)
         groups = stored(components(links), "groups")
         if last:
-            break
-    return groups if groups is not None else spark.createDataFrame([], T.StructType([lists.schema["id"], T.StructField("component", lists.schema["id"].dataType)]))
+            return groups
 
 
 def group(documents: DataFrame, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -218,19 +218,20 @@ def group(documents: DataFrame, words: int = 5, percent: int = 80, id_column: st
     Two documents are linked when their sets of ``words``-word shingles share at least ``percent``
     percent of all shingles in either.  ``component_id`` is the smallest id that a document reaches
     by links, itself included.  A text of fewer words is one shingle; a null, empty or blank text
-    has none and is linked with nothing.  Rows with a null id are left out; rows that repeat an id
-    appear once for each, and are compared by the smallest of their texts.
+    has none and is linked with nothing.  Rows with a null id are left out.  Rows that repeat an id
+    appear once for each, and texts that one of them is linked with can join the groups of the others.
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null")
-    sketches = stored(_sketches(texts, words, percent), "sketches")
-    texts_by_set = stored(sketches.where("size > 0").groupBy("set_key").agg(F.min("id").alias("id")), "distinct-sets")
-    distinct = stored(sketches.join(texts_by_set, ["set_key", "id"]).dropDuplicates(["id"]), "distinct-sketches")
-    lists = distinct.select("id", "size", F.explode("first").alias("shingle"))
-    groups = _links(lists, distinct, texts, words, percent)
-    named = stored(
-        texts_by_set.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component")), "named-sets"
-    )
-    found = sketches.select("id", "size", "set_key").join(named, "set_key", "left")
+    sets = stored(_tokens(texts, words, percent), "shingle-sets")
+    texts_by_set = stored(sets.where("size > 0").groupBy("set_key").agg(F.min("id").alias("id")), "distinct-sets")
+    copies = stored(sets.select("id", "set_key").join(texts_by_set.withColumnRenamed("id", "first"), "set_key").where("id <> first").select("id", "set_key"), "copies")
+    distinct = sets.where("size > 0").join(copies, ["id", "set_key"], "left_anti")
+    candidates = stored(_candidates(distinct), "candidate-lists")
+    groups = _links(candidates, stored(_sketches(texts, candidates, words, percent), "sketches"), percent)
+    named = texts_by_set.withColumn("component", F.col("id"))
+    if groups is not None:
+        named = texts_by_set.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    found = sets.select("id", "size", "set_key").join(named.select("set_key", "component"), "set_key", "left")
     return found.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
 

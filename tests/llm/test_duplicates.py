@@ -49,16 +49,15 @@ def corpus(seed: int) -> list[str | None]:
         chain = edited(chain, 2)
     middle = text(150)
     out += [" ".join(edited(middle, choice.randint(0, 5))) for _ in range(60)]
-    out += [out[0]] * 5 + [out[70].upper(), "two words", "Two  words", "\tword", "É word", "é word", "", " \n", None]
+    out += [out[0]] * 5 + [out[70].upper(), "two words", "Two  words", "\tword", "É word", "é word", "", " \n", None, "\0 word", "\0\0 word", "word", "word\0"]
     choice.shuffle(out)
     return out
 
 
-@pytest.mark.parametrize("size,percent,limits", [(4, 85, None), (5, 80, (3, 0.5))])
+@pytest.mark.parametrize("size,percent,limits", [(4, 85, None), (5, 80, 0.5), (4, 85, 1000)])
 def test_groups_equal_brute_force(documents, monkeypatch, size, percent, limits):
-    if limits:  # make small lists count as common and long
-        monkeypatch.setattr(ngram_join, "COMMON", limits[0])
-        monkeypatch.setattr(ngram_join, "PAIRS_PER_ROW", limits[1])
+    if limits:  # make small lists count as long, or long ones as short
+        monkeypatch.setattr(ngram_join, "PAIRS_PER_ROW", limits)
     texts = corpus(size * percent)
     rows = {r.doc_id: r for r in ngram_join.group(documents(texts), size, percent).collect()}
     assert {i: r.n_shingles for i, r in rows.items()} == {i: len(shingle_set(t, size)) for i, t in enumerate(texts)}
