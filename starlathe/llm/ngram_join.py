@@ -101,6 +101,11 @@ def _may_be_alike(percent: int) -> Column:
     return sizes & ((100 + percent) * differ <= (100 - percent) * (F.col("a_size") + F.col("b_size")))
 
 
+def _told_if_few(ids: DataFrame) -> DataFrame:
+    """Stored ids, sent to all tasks if there are few, so that texts and sets needn't be dealt out anew."""
+    return F.broadcast(ids) if ids.count() <= TOLD_TO_ALL else ids
+
+
 def _first_few(size: int, percent: int) -> int:
     """How many of a set's first shingles are sure to hold one that any set alike has among its own."""
     return size + percent * -size // 100 + 1 if size else 0
@@ -159,10 +164,7 @@ def _sketches(documents: DataFrame, candidates: DataFrame, words: int, percent:
                  *(list_array(few, pa.int32()) for few in firsts), list_array([s.view(np.int64) for s in sets], pa.int64())], names=schema.names,
             )
 
-    ids = candidates.select("id").distinct()
-    if candidates.count() <= TOLD_TO_ALL:
-        ids = F.broadcast(ids)
-    return documents.select("id", "text").join(ids, "id", "left_semi").mapInArrow(run, schema)
+    return documents.select("id", "text").join(_told_if_few(candidates.select("id")), "id", "left_semi").mapInArrow(run, schema)
 
 
 def _with_both(pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
@@ -225,7 +227,7 @@ def group(documents: DataFrame, words: int = 5, percent: int = 80, id_column: st
     sets = stored(_tokens(texts, words, percent), "shingle-sets")
     texts_by_set = stored(sets.where("size > 0").groupBy("set_key").agg(F.min("id").alias("id")), "distinct-sets")
     copies = stored(sets.select("id", "set_key").join(texts_by_set.withColumnRenamed("id", "first"), "set_key").where("id <> first").select("id", "set_key"), "copies")
-    distinct = sets.where("size > 0").join(copies, ["id", "set_key"], "left_anti")
+    distinct = sets.where("size > 0").join(_told_if_few(copies), ["id", "set_key"], "left_anti")
     candidates = stored(_candidates(distinct), "candidate-lists")
     groups = _links(candidates, stored(_sketches(texts, candidates, words, percent), "sketches"), percent)
     named = texts_by_set.withColumn("component", F.col("id"))
