@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int, text_column: str = "text") -> list[tuple[str, int]]:
+def labelled_sample(
+    documents: DataFrame, labels: DataFrame, label: str, size: int, text_column: str = "text", size_bytes: int = 64 << 20
+) -> list[tuple[str, int]]:
     """At most ``size`` documents with their label (0 or 1), as (text, label) in order of a hash
     of the id, which is the same order on every run.
 
-    Only the ids of the sample are broadcast and only its texts reach the caller, so both are
-    bounded by ``size``.  Null labels, null ids and repeated label rows are left out; a null text
+    Only the ids of the sample are broadcast and only its texts reach the caller: at most ``size``
+    texts, and only as many, in that order, as have ``size_bytes`` bytes together.  Null labels, null ids and repeated label rows are left out; a null text
     is an empty one.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     one_each = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
     texts = documents.select("doc_id", F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).collect()
-    return [(r.text, r.label) for r in sorted(rows, key=lambda r: r.doc_id)]
+    sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
+    so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    rows = sample.withColumn("bytes", so_far).where(F.col("bytes") <= size_bytes).drop("bytes").toArrow().sort_by("doc_id")
+    return list(zip(rows["text"].to_pylist(), rows["label"].to_pylist()))
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:

@@ -204,8 +204,14 @@ def _links(candidates: DataFrame, sketches: DataFrame, percent: int) -> DataFram
         last = work["pairs"] <= PAIRS_PER_ROW * work["rows"] or work["pairs"] > 0.7 * before
         before = work["pairs"]
         rows = rows.join(open_lists.select("shingle"), "shingle")
-        others = rows if last else rows.groupBy("shingle").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(turn))).alias("one")).select("shingle", "one.*")
-        pairs = rows.join(others.withColumnsRenamed({"id": "other_id", "group": "other_group"}), "shingle").where(F.col("group") != F.col("other_group"))
+        differ = F.col("group") != F.col("other_group")
+        if last:
+            rows = rows.join(sketches.select("id", F.col("size").alias("a_size"), F.col("parity").alias("a_parity")), "id")
+            others = rows.withColumnsRenamed({"a_size": "b_size", "a_parity": "b_parity"})
+            differ = differ & (F.col("id") < F.col("other_id")) & _may_be_alike(percent)
+        else:
+            others = rows.groupBy("shingle").agg(F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(turn))).alias("one")).select("shingle", "one.*")
+        pairs = rows.join(others.withColumnsRenamed({"id": "other_id", "group": "other_group"}), "shingle").where(differ)
         pairs = pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
         new = stored(_verified(pairs, sketches, percent), "links")
         links = new if links is None else links.union(new)

@@ -39,7 +39,7 @@ def indicators(text: str) -> np.ndarray:
     if seen is not None:  # a long text has more triples than there are numbers
         seen[triples] = True
         triples = np.flatnonzero(seen)
-    return np.concatenate([np.unique(triples), repeats]).astype(np.int64)
+    return np.concatenate([np.unique(triples), repeats]).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -63,17 +63,18 @@ class QualityModel:
 
 def _descend(found: list[np.ndarray], signs: np.ndarray, ratios: np.ndarray, cost: float, rounds: int) -> tuple[np.ndarray, float]:
     """Dual coordinate descent: one multiplier for each text, each set in turn to its best value."""
-    rows = [ratios[f] / np.sqrt(ratios[f] @ ratios[f] + 1) for f in found]
     ridge = 1 / (2 * cost)
-    weights, constant, multipliers = np.zeros(len(ratios)), 0.0, np.zeros(len(rows))
+    weights, constant, multipliers = np.zeros(len(ratios)), 0.0, np.zeros(len(found))
     order = np.random.default_rng(0)
     for _ in range(rounds):
-        for i in order.permutation(len(rows)):
-            slope = signs[i] * (weights[found[i]] @ rows[i] + constant) - 1 + ridge * multipliers[i]
-            better = max(0.0, multipliers[i] - slope / (rows[i] @ rows[i] + 1 + ridge))
+        for i in order.permutation(len(found)):
+            row = ratios[found[i]]  # scaled anew each time: all rows at once would fill the driver
+            row = row / np.sqrt(row @ row + 1)
+            slope = signs[i] * (weights[found[i]] @ row + constant) - 1 + ridge * multipliers[i]
+            better = max(0.0, multipliers[i] - slope / (row @ row + 1 + ridge))
             change = (better - multipliers[i]) * signs[i]
             if change:
-                weights[found[i]] += change * rows[i]
+                weights[found[i]] += change * row
                 constant += change
                 multipliers[i] = better
     return weights, constant
