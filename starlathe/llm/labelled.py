@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import Any
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, label: str, size: int, text_column: str = "text", size_bytes: int = 64 << 20
-) -> list[tuple[str, int]]:
-    """At most ``size`` documents with their label (0 or 1), as (text, label) in order of a hash
-    of the id, which is the same order on every run.
+def fitted(
+    fit: Callable[[list[tuple[str, int]]], Any], documents: DataFrame, labels: DataFrame, label: str, size: int, text_column: str = "text",
+    size_bytes: int = 64 << 20,
+) -> Any:
+    """The model that ``fit`` makes of a sample of documents with their label (0 or 1), given as
+    (text, label) in order of the id.
 
-    Only the ids of the sample are broadcast and only its texts reach the caller: at most ``size``
-    texts, and only as many, in that order, as have ``size_bytes`` bytes together.  Null labels, null ids and repeated label rows are left out; a null text
+    One task fits the model, so neither texts nor training reach the driver.  The sample is the same on
+    every run: the first by a hash of the id, at most ``size`` texts and ``size_bytes`` bytes.  Null labels, null ids and repeated label rows are left out; a null text
     is an empty one.
     """
     known = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label")).dropna()
@@ -23,8 +29,15 @@ def labelled_sample(
     texts = documents.select("doc_id", F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    rows = sample.withColumn("bytes", so_far).where(F.col("bytes") <= size_bytes).drop("bytes").toArrow().sort_by("doc_id")
-    return list(zip(rows["text"].to_pylist(), rows["label"].to_pylist()))
+    bounded = sample.withColumn("bytes", so_far).where(F.col("bytes") <= size_bytes).drop("bytes")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "label"))))
+        model = fit([(text, kind) for _, text, kind in rows])
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    row = bounded.repartition(1).mapInArrow(run, "model binary").first()
+    return pickle.loads(row["model"]) if row else fit([])
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3, steps: int = 50) -> np.ndarray:

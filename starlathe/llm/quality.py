@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlathe.llm.batches import small_batches, texts_of
-from starlathe.llm.labelled import fit_logistic, labelled_sample, logistic
+from starlathe.llm.labelled import fit_logistic, fitted, logistic
 
 BITS = 18
 REPEATS = 4
@@ -113,8 +113,8 @@ def score(
     all other columns stay, and an input column ``score`` is replaced.
     """
     known = labels if learn_from is None else labels.where(learn_from)
-    examples = labelled_sample(documents.withColumnRenamed(id_column, "doc_id"), known, label, sample_size, text_column)
-    model = documents.sparkSession.sparkContext.broadcast(fit(examples))
+    learned = fitted(fit, documents.withColumnRenamed(id_column, "doc_id"), known, label, sample_size, text_column)
+    model = documents.sparkSession.sparkContext.broadcast(learned)
     rows = documents.drop("score")
     schema = T.StructType([*rows.schema, T.StructField("score", T.DoubleType())])
 

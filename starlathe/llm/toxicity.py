@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from starlathe.llm.batches import small_batches, texts_of
-from starlathe.llm.labelled import fit_logistic, labelled_sample, logistic
+from starlathe.llm.labelled import fit_logistic, fitted, logistic
 
 WINDOW_WORDS = 6
 PART = 5  # letters in the parts of words that are compared between classes
@@ -139,7 +139,7 @@ def score(
     curve's value at no savings; all other columns stay, and an input column ``score`` is replaced.
     """
     known = labels if learn_from is None else labels.where(learn_from)
-    model = documents.sparkSession.sparkContext.broadcast(fit(labelled_sample(documents, known, label, sample_size, text_column)))
+    model = documents.sparkSession.sparkContext.broadcast(fitted(fit, documents, known, label, sample_size, text_column))
     rows = documents.drop("score")
     schema = T.StructType([*rows.schema, T.StructField("score", T.DoubleType())])
 
