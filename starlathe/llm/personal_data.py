@@ -1,12 +1,14 @@
 """Personal data: fixed formats, and identifiers that are learned from where those stand.
 
 Mail and network addresses, card and phone numbers of known formats are found by expression and
-check.  They are also the seeds of a search for others: each seed induces lexical patterns, its own
-shape alone and after the word before it.  A graph links patterns with the identifiers they
+check.  Together with values that are assigned to names such as ``token``, they are also the seeds of
+a search for others: each seed induces lexical patterns, its own shape alone and after the word
+before it.  A graph links patterns with the identifiers they
 extract, and both are scored in turn: a pattern by its share of good identifiers, an identifier by
 the best pattern that was trusted before.  So no pattern confirms itself, not even by way of others.
 Identifiers that only high-confidence patterns find are added, such as a card
-number with a typing error among cards that pass their check.
+number with a typing error among cards that pass their check, or a key without the name that others
+are assigned to.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from starlathe.llm.batches import stored
+from starlathe.llm.batches import let, stored
 
 # Formats by kind.  Possessive quantifiers and the conditions at the start keep the search linear in
 # long runs of letters or digits; they don't change what is found.
@@ -27,7 +29,16 @@ FORMATS = {
 }
 # Words with a digit or an @, together with the groups of digits that follow them.
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20[(+]?[0-9]\S*+)*+"
-SPAN = "array<struct<start: int, end: int, kind: string, base: boolean>>"
+# What stands before an identifier within its word: an opening quote, a name and its sign, or a bracket
+# around the whole identifier, but not around the first digits of a phone number.
+LEAD = r"^[^0-9@]*[=:\"'`<\[{]|^\((?=[^)]*\)?[^A-Za-z0-9)]*$)"
+# The last word before an identifier, with the sign that assigns to it.
+WORD_BEFORE = r"[\p{L}_-]{1,30}[\"'`]?\s*[=:]?(?=[^\p{L}]*$)"
+# Names that secrets are assigned to, and long words of letters and digits, as secrets are.
+SECRET_NAME = r"(?:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)[=:]$"
+SECRET = r"^(?=[^0-9]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9_+/=-]{16,}$"
+KINDS = [*FORMATS, "secret"]
+SPAN = "array<struct<start: int, end: int, kind: string, base: boolean, covered: int>>"
 
 
 def _is_valid(kind: str, found: Column) -> Column:
@@ -44,7 +55,8 @@ def _is_valid(kind: str, found: Column) -> Column:
 
 
 def _places(texts: DataFrame, formats: dict[str, str]) -> DataFrame:
-    """Every place of each format: ``(doc_id, text_key, kind, start, end, value, word_before)``.
+    """Every place of each format: ``(doc_id, text_key, kind, start, end, value, before)``, where
+    ``before`` is the end of the text since the last place of that format.
 
     A text is cut at the matches, and the lengths of all parts before give a match its place."""
     each = [
@@ -54,7 +66,7 @@ def _places(texts: DataFrame, formats: dict[str, str]) -> DataFrame:
         )
         for kind, pattern in formats.items()
     ]
-    part = F.struct(F.length("gap").alias("gap"), F.col("value"), F.substring_index(F.rtrim("gap"), " ", -1).alias("word_before"))
+    part = F.struct(F.length("gap").alias("gap"), F.col("value"), F.right("gap", F.lit(64)).alias("before"))
     matches = (
         texts.where(F.col("text").rlike("[0-9@]")).select("doc_id", "text_key", F.inline(F.array(*each)))
         .where(F.size("values") > 0)
@@ -93,10 +105,27 @@ def _patterns(identifiers: DataFrame, rounds: int, least_score: float, least_see
 
 
 def _patterns_of(value: Column, word_before: Column) -> Column:
-    """The lexical patterns around an identifier: its shape, in which runs of letters are one sign
-    and digits keep their number, and the shape after the word before."""
-    shape = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]", "9")
-    return F.array(F.concat(F.lit("* "), shape), F.concat(F.lower(word_before), F.lit(" "), shape))
+    """The lexical patterns around an identifier: its shape, and the shape after the word before.  The
+    shape of a long word of letters and digits is its length; others are described by their kinds of
+    signs in order and the number of digits."""
+    signs = F.regexp_replace(F.regexp_replace(value, "[A-Za-z]+", "a"), "[0-9]+", "9")
+    digits = F.length(F.regexp_replace(value, "[^0-9]", "")).cast("string")
+    shape = F.when(value.rlike(SECRET), F.concat(F.lit("x"), F.length(value).cast("string"))).otherwise(F.concat_ws(" ", signs, digits))
+    return F.array(F.concat(F.lit("* "), shape), F.concat(word_before, F.lit(" "), shape))
+
+
+def _identifiers(places: DataFrame) -> DataFrame:
+    """The words that may be identifiers, without the signs around them: ``(doc_id, text_key, start,
+    value, word_before, seed)``, where ``seed`` is the kind of those that are known."""
+    lead = F.regexp_extract("value", LEAD, 0)
+    word = F.regexp_extract(F.right(F.concat("before", lead), F.lit(64)), WORD_BEFORE, 0)
+    core = F.regexp_replace(F.substr("value", F.length(lead) + 1), r"[^A-Za-z0-9]+$", "")
+    rows = places.where("kind = 'identifier'").select(
+        "doc_id", "text_key", (F.col("start") + F.length(lead)).alias("start"), core.alias("value"), F.lower(F.regexp_replace(word, r"[\s\"'`]", "")).alias("word_before")
+    ).where("value <> ''")
+    known = [F.when(_is_valid(kind, m := F.regexp_extract("value", p, 0)) & (m != ""), F.lit(kind)) for kind, p in FORMATS.items()]
+    secret = F.when(F.col("word_before").rlike(SECRET_NAME) & F.col("value").rlike(SECRET), F.lit("secret"))
+    return rows.withColumn("seed", F.coalesce(*known, secret))
 
 
 def find(
@@ -104,28 +133,30 @@ def find(
 ) -> DataFrame:
     """``(doc_id, text_key, spans)`` for every text with personal data.
 
-    ``spans`` are (start, end, kind, base) in characters, end exclusive, in order of their place;
-    ``base`` tells those of a known format from those that patterns with ``least_score`` found,
-    which have at least ``least_seeds`` different seeds.  ``text_key`` tells apart texts that share
-    an id.  Null and empty texts and those without any have no row.
+    ``spans`` are (start, end, kind, base, covered) in characters, end exclusive, in order of their
+    place.  ``base`` tells those of a known format from secrets and from what patterns with
+    ``least_score`` found, which have at least ``least_seeds`` different seeds.  Spans can overlap:
+    earlier ones reach as far as ``covered``.  ``text_key`` tells apart texts that share an id.  Null and empty texts and those without any have no row.
     """
     texts = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).withColumn("text_key", F.xxhash64("text"))
     places = stored(_places(texts, {**FORMATS, "identifier": IDENTIFIER}), "identifiers")
     valid = F.coalesce(*[F.when(F.col("kind") == kind, _is_valid(kind, F.col("value"))) for kind in FORMATS])
     base = places.where(valid).select("doc_id", "text_key", "start", "end", "kind", F.lit(True).alias("base"))
-    seed = F.coalesce(*[F.when(_is_valid(kind, m := F.regexp_extract("value", p, 0)) & (m != ""), F.lit(kind)) for kind, p in FORMATS.items()])
-    core = F.regexp_replace("value", r"[^A-Za-z0-9]+$", "")
-    identifiers = places.where("kind = 'identifier'").withColumn("value", core).where("value <> ''").withColumn("seed", seed)
+    identifiers = _identifiers(places)
     patterns = _patterns(identifiers, rounds, least_score, least_seeds)
-    learned = (
-        identifiers.where("seed is null").drop("kind").withColumn("pattern", F.explode(_patterns_of(F.col("value"), F.col("word_before"))))
+    found = (
+        identifiers.where("seed is null").withColumn("pattern", F.explode(_patterns_of(F.col("value"), F.col("word_before"))))
         .join(patterns, "pattern").groupBy("doc_id", "text_key", "start").agg(F.max_by(F.struct("value", "kind"), F.struct("score", "kind")).alias("best"))
-        .select("doc_id", "text_key", "start", (F.col("start") + F.length("best.value")).alias("end"), "best.kind", F.lit(False).alias("base"))
+        .select("doc_id", "text_key", "start", "best.*")
     )
-    order = F.array_position(F.array(*map(F.lit, FORMATS)), F.col("kind"))
-    span = F.struct(F.col("start"), order.alias("order"), F.col("end"), F.col("kind"), F.col("base"))
-    spans = F.transform(F.array_sort(F.collect_list(span)), lambda s: F.struct(s["start"], s["end"], s["kind"], s["base"]))
-    return base.union(learned).groupBy("doc_id", "text_key").agg(spans.cast(SPAN).alias("spans"))
+    secrets = identifiers.where("seed = 'secret'").select("doc_id", "text_key", "start", "value", F.col("seed").alias("kind"))
+    added = found.union(secrets).select("doc_id", "text_key", "start", (F.col("start") + F.length("value")).alias("end"), "kind", F.lit(False).alias("base"))
+    order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    earlier = W.partitionBy("doc_id", "text_key").orderBy("start", order, "end").rowsBetween(W.unboundedPreceding, -1)
+    spans = base.union(added).withColumn("covered", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    span = F.struct(F.col("start"), order.alias("order"), *[F.col(c) for c in ("end", "kind", "base", "covered")])
+    in_order = F.transform(F.array_sort(F.collect_list(span)), lambda s: F.struct(*[s[c] for c in ("start", "end", "kind", "base", "covered")]))
+    return spans.groupBy("doc_id", "text_key").agg(in_order.cast(SPAN).alias("spans"))
 
 
 def with_spans(documents: DataFrame, **options) -> DataFrame:
@@ -141,16 +172,19 @@ def with_spans(documents: DataFrame, **options) -> DataFrame:
 def redact(documents: DataFrame, **options) -> DataFrame:
     """The documents with all personal data replaced by its kind, such as ``<email>``; other columns
     stay.  Of spans that overlap, the first is named and all are removed."""
-    kept = F.aggregate(
-        "spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, span: F.struct(
-            F.greatest(done["at"], span["end"]).alias("at"),
-            F.when(
-                span["start"] >= done["at"],
-                F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, span["start"] - done["at"]), F.lit("<"), span["kind"], F.lit(">")),
-            ).otherwise(done["out"]).alias("out"),
-        ),
-        lambda done: F.concat(done["out"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
-    )
-    text = F.when(F.size("spans") > 0, kept).otherwise(F.col("text")).alias("text")
+    mark = F.lit(bytes([0, 0, 254, 255]))  # else a text part that starts with this sign would lose it
+
+    def redacted(wide: Column) -> Column:
+        """The text from its form with four bytes for each character, where any place is found at once."""
+
+        def part(start: Column, *length: Column) -> Column:
+            return F.decode(F.concat(mark, F.substr(wide, 4 * start + 1, *[4 * n for n in length])), "UTF-32")
+
+        named = F.transform("spans", lambda s: F.when(
+            s["start"] >= s["covered"], F.concat(part(s["covered"], s["start"] - s["covered"]), F.lit("<"), s["kind"], F.lit(">"))
+        ).otherwise(""))
+        last = F.element_at("spans", -1)
+        return F.concat(F.array_join(named, ""), part(F.greatest(last["end"], last["covered"])))
+
+    text = F.when(F.size("spans") > 0, let(F.encode("text", "UTF-32"), redacted)).otherwise(F.col("text")).alias("text")
     return with_spans(documents, **options).select(*[text if c == "text" else F.col(c) for c in documents.columns])

@@ -3,6 +3,7 @@ numbers are made up for the tests."""
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -77,6 +78,32 @@ def test_trusted_patterns_confirm_others(documents):
     assert all(rows[d] == [] for d in range(len(texts) - 30, len(texts)))
 
 
+def secret(i: int) -> str:
+    """A made-up secret of 40 hexadecimal signs."""
+    return hashlib.sha1(f"made up {i}".encode()).hexdigest()
+
+
+def test_secrets_are_found_by_name_and_by_learned_shape(documents):
+    texts = [
+        f'set token = "{secret(0)}" now', f"API_KEY={secret(1)};", f'{{"password": "{secret(2)}"}}', f"TOKEN: {secret(3).upper()}!!",
+        *(f"token = {secret(i)}" for i in range(4, 12)), f"it was ({secret(12)}).", "token = none, key 12", "secret santa 2024",
+    ]
+    rows = personal_data.with_spans(documents(texts)).collect()
+    found = {r.doc_id: [(r.text[s.start:s.end].lower(), s.kind, s.base) for s in r.spans] for r in rows}
+    assert found == {i: [(secret(i), "secret", False)] if i < 13 else [] for i in range(len(texts))}
+
+
+def test_a_named_secret_alone_teaches_no_shape(documents):
+    rows = personal_data.with_spans(documents([f"secret: {secret(1)}", f"commit {secret(2)}"])).collect()
+    assert {r.doc_id: len(r.spans) for r in rows} == {0: 1, 1: 0}
+
+
+def test_redaction_of_overlaps_and_many_spans(documents):
+    texts = ["\ufeffx 1.2.3.4@b.cc\ufeff \U0001f600 a@b.cc \ufeff", "é a@b.cc " * 30_000]
+    rows = {r.doc_id: r.text for r in personal_data.redact(documents(texts)).collect()}
+    assert rows == {0: "\ufeffx <email>\ufeff \U0001f600 <email> \ufeff", 1: "é <email> " * 30_000}
+
+
 def test_redaction_replaces_spans_only(documents):
     texts = ["mail é x@y.zz and 10.0.0.1.", "nothing here", None, "+4242424242424242"]
     rows = personal_data.redact(documents(texts))
