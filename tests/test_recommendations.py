@@ -9,7 +9,7 @@ import pytest
 
 from starlathe import schemas
 from starlathe.plans import recommendations
-from starlathe.plans.recommendations import OWN_ARTISTS, Tastes, held_out_place, recommended
+from starlathe.plans.recommendations import OWN_ARTISTS, Tastes, candidates, held_out_place, recommended
 
 
 def learned(rows):
@@ -47,6 +47,13 @@ def test_best_new_songs(spark, rows):
         assert [s for *_, s in found.get(user, [])] == pytest.approx(best) and len({s[:2] for s in found.get(user, [])}) == len(best)
 
 
+def test_few_songs_are_compared(spark):
+    """However many artists a listener knows and however many songs these have."""
+    rows = [(user, f"song {n}", f"artist {n % 20}", n, user, n) for user in range(3) for n in range(user * 100, 400)]
+    counts = candidates(Tastes(table(spark, rows)), 4).groupBy("user_id").count().collect()
+    assert {r["user_id"] for r in counts} == {1, 2} and all(r["count"] <= 4 + 4 + 3 + 2 + 1 for r in counts)
+
+
 def test_quality_is_that_of_all_scores(spark, rows):
     newest = {r[0]: r for r in sorted(rows, key=lambda r: r[3])}
     songs, known, score = learned([r for r in rows if newest[r[0]] != r])
