@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starlathe.operators.checks import DataQualityError
 from starlathe.plans import arrivals, keyed_tables, music_star, replay, star_loads
-from starlathe.sources.sinks import read_csv_quoted
+from starlathe.sources.sinks import read_csv_quoted, write_parquet
 from starlathe.sources.tables import Tables
 
 DIMENSIONS = ["users", "songs", "artists", "time"]
@@ -70,6 +70,14 @@ def test_lake_build_restores_partition_columns(spark, small_dir):
     assert report["time"] == music_star.time_from_log(spark, small_dir).count()
 
 
+def test_many_small_folders_are_written_by_many_tasks(spark):
+    path = f"{fresh()}/songs"
+    write_parquet(spark.range(200).withColumn("artist_id", F.col("id") % 100), path, ["artist_id"], small_folders=True)
+    stored = spark.read.parquet(path)
+    tasks = stored.select(F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)).distinct().count()
+    assert stored.count() == 200 and tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_checked_load_reports_then_fails_and_doubles_fact(spark, small_dir):
     root = fresh()
     low = {n: 1 for n in star_loads.DEFAULT_THRESHOLDS}
