@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starlathe.llm import line_dedup, ngram_join
 
@@ -147,3 +148,12 @@ def test_line_dedup_against_brute_force(documents):
     assert rows[64].n_lines == 8 and rows[64].n_deleted == 4 and rows[64].text == "a\nb\nc\nd"
     assert line_dedup.delete_repeats(documents([])).count() == 0
     assert set(documents([]).columns) < set(line_dedup.delete_repeats(documents(["x"])).columns)
+
+
+def test_a_pair_with_many_common_shingles_is_made_once(spark):
+    tokens = {1: [5 << 32, 7 << 32, 9 << 32], 2: [7 << 32, 5 << 32], 3: [9 << 32, 7 << 32, -3 << 32], 4: [-3 << 32]}
+    candidates = spark.createDataFrame([*tokens.items()], "id long, tokens array<long>")
+    rows, once = ngram_join._with_short_lists(candidates.select("id", F.explode("tokens").alias("shingle")), candidates)
+    others = rows.withColumnsRenamed({"id": "other_id", "a_list": "b_list"})
+    pairs = rows.join(others, "shingle").where((F.col("id") < F.col("other_id")) & once).select("id", "other_id")
+    assert sorted(map(tuple, pairs.collect())) == [(1, 2), (1, 3), (2, 3), (3, 4)]
