op8_exact_top_k: compare queries with groups of vectors

Symptom: The search for the largest inner products spent most of its time in Python, although it reads little data.
Evidence: Every query sorted the bounds of all vectors in a block and then scored nearly all of them (98 % in a trial) in small pieces; 1181 of 1509 CPU seconds per input GB were Python.
Fix: Vectors near the same pivot share one bound, and many queries are scored against such a group in one matrix product, unless their bound rules the group out; results are ranked once per query and block.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 263 -> 186 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6719 -> 733 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 194 -> 19 s, peak JVM execution memory of a task 256 -> 256 MB; with hot keys, at 0.6 GB of input CPU 199 -> 180 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -2,8 +2,9 @@
 
 The distances of every vector to a few pivots are computed once.  By the triangle inequality a
 query and a vector lie at least as far apart as their distances to any pivot differ, and the
-largest such difference bounds their inner product from above.  A query's candidates are evaluated
-in the order of this bound, until no bound left reaches the k-th best score found.
+largest such difference bounds their inner product from above.  Vectors near the same pivot form
+groups that share one bound.  Queries are compared with the groups in the order of this bound, each
+query only with groups whose bound reaches the k-th best score it has found.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import types as T
 
 from starlathe.llm.vectors import best, clean, matrix, sample, search_blocks
 
-CHUNK = 256  # candidates evaluated between two looks at the bounds
+GROUP_ROWS = 256  # vectors that share a bound
+QUERIES = 64  # queries compared at once, which limits the memory for their scores
 
 
 def with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
@@ -40,22 +42,31 @@ def with_distances(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 def eliminate(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each query the ids and scores of its ``k`` largest inner products among ``rows``."""
     x, table, ids = matrix(rows, "vector"), matrix(rows, "distances"), rows["id"].to_numpy()
-    squares = (x * x).sum(1)
-    for query, q, to_pivots in zip(queries["id"].to_pylist(), matrix(queries, "vector"), matrix(queries, "distances")):
-        apart = np.abs(table - to_pivots).max(1)
-        size = q @ q + squares
+    squares = np.einsum("ij,ij->i", x, x)
+    order = np.lexsort((table.min(1), table.argmin(1)))
+    groups = [order[start:start + GROUP_ROWS] for start in range(0, len(order), GROUP_ROWS)]
+    nearest, farthest = (np.array([end(table[group], axis=0) for group in groups]) for end in (np.min, np.max))
+    longest = np.array([squares[group].max() for group in groups])
+    for start in range(0, queries.num_rows, QUERIES):
+        some = queries.slice(start, QUERIES)
+        names, q, to_pivots = some["id"].to_numpy(), matrix(some, "vector"), matrix(some, "distances")[:, None]
+        own = np.einsum("ij,ij->i", q, q)[:, None]
+        apart = np.maximum(nearest - to_pivots, to_pivots - farthest).max(2).clip(0)
+        size = own + longest
         bounds = (size - apart**2) / 2 + 1e-7 * size  # the margin covers rounding
-        bounds[ids == query] = -np.inf
-        order = np.argsort(-bounds)[: len(ids) - int((ids == query).sum())]
-        near, scores = np.empty(0, np.int64), np.empty(0)
-        for start in range(0, len(order), CHUNK):
-            if len(scores) == k and bounds[order[start]] < scores[-1]:
-                break
-            chunk = order[start:start + CHUNK]
-            near, scores = np.append(near, ids[chunk]), np.append(scores, x[chunk] @ q)
-            kept = best(near, scores, k)
-            near, scores = near[kept], scores[kept]
-        yield query, near, scores
+        scores, top = np.full((len(q), len(x)), -np.inf), np.full((len(q), k), -np.inf)
+        for number in np.argsort(-bounds.max(0)):
+            group, left = groups[number], np.flatnonzero(bounds[:, number] >= top[:, 0])
+            if len(left):
+                found = q[left] @ x[group].T
+                found[names[left, None] == ids[group]] = -np.inf
+                scores[np.ix_(left, group)] = found
+                top[left] = np.partition(np.hstack([top[left], found]), -k)[:, -k:]  # the k-th best first
+        for i, query in enumerate(names.tolist()):
+            near = np.flatnonzero((scores[i] + 1e-9 * (own[i] + squares) >= top[i, 0]) & (ids != query))
+            exact = np.einsum("ij,j->i", x[near], q[i])  # equal vectors get equal scores, unlike in a matrix product
+            kept = best(ids[near], exact, k)
+            yield query, ids[near][kept], exact[kept]
 
 
 def top_k(table: DataFrame, is_query: Column, k: int = 5, pivots: int = 32, id_column: str = "vec_id", vector_column: str = "embedding") -> DataFrame:

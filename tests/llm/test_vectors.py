@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,6 +43,34 @@ def test_exact_search_equals_brute_force(spark, monkeypatch, block_rows):
     assert by_query(rows) == brute(x, range(0, 700, 50), 5)
 
 
+def with_pivots(x, pivots, ids):
+    distances = np.linalg.norm(x[:, None] - pivots, axis=2)
+    return pa.table({"id": pa.array(ids, pa.int64()), "vector": pa.array(list(x)), "distances": pa.array(list(distances))})
+
+
+def test_candidates_of_a_query_are_ranked_once(monkeypatch):
+    x = np.random.default_rng(3).normal(size=(2000, 16))
+    x[100:900] = x[100]
+    ids = np.random.default_rng(4).permutation(2000)
+    ranked = []
+    monkeypatch.setattr(exact_search, "best", lambda ids, scores, k: ranked.append(len(ids)) or vectors.best(ids, scores, k))
+    found = list(exact_search.eliminate(with_pivots(x[:150], x[:8], ids[:150]), with_pivots(x, x[:8], ids), 5))
+    assert len(ranked) == len(found) == 150
+    for i, (query, near, scores) in enumerate(found):
+        others = np.flatnonzero(ids != query)
+        exact = np.einsum("ij,j->i", x[others], x[i])
+        want = vectors.best(ids[others], exact, 5)
+        assert query == ids[i] and near.tolist() == ids[others][want].tolist() and scores.tolist() == exact[want].tolist()
+
+
+def test_groups_out_of_reach_are_not_compared():
+    x = np.concatenate([np.random.default_rng(5).normal(size=(256, 4)) + side for side in (50, -50)])
+    rows = with_pivots(x, x[[0, 256]], range(512))
+    swapped = rows.set_column(1, "vector", pa.array([*x[:256], *(x[:256] + 9)]))  # far by the table, though not by their vectors
+    for _, near, _ in exact_search.eliminate(rows.slice(0, 20), swapped, 5):
+        assert len(near) == 5 and near.max() < 256
+
+
 def test_few_and_no_candidates(spark):
     for search in (exact_search.top_k, permutation_index.top_k):
         assert search(table(spark, []), F.col("id") % 50 == 0).count() == 0
