@@ -70,6 +70,33 @@ def test_a_listener_alone_in_a_bucket_is_removed(spark):
     assert [tuple(r) for r in table.read().collect()] == [(1, 3)]
 
 
+def test_rows_that_stay_are_not_moved_by_a_removal(spark, monkeypatch):
+    table = BucketTable(spark, tempfile.mkdtemp(), "t", spark.createDataFrame([], "id int, x int").schema, "id", 4)
+    rows = spark.createDataFrame([(i % 50 if i % 7 else None, i) for i in range(700)] * 2, table.schema)
+    table.write(rows)
+    moved, gathered = [], BucketTable.gathered
+    monkeypatch.setattr(BucketTable, "gathered", lambda self, rows, *more: moved.append(rows.count()) or gathered(self, rows, *more))
+    table.remove([1, 2, 99])
+    assert moved == [0]
+    assert same(table.read(), rows.where("id is null or id not in (1, 2)"))
+
+
+def test_derived_columns_are_computed_after_the_shuffle(spark):
+    table = BucketTable(spark, tempfile.mkdtemp(), "t", spark.createDataFrame([], "key string, id int").schema, "id", 4)
+    key = F.md5(F.col("id").cast("string"))
+    rows = spark.createDataFrame([(1,), (1,), (2,), (None,)], "id int").select(key.alias("key"), "id")
+    plan = table.gathered(rows, {"key": key})._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("md5(") == 1 and plan.index("md5(") < plan.index("RebalancePartitions")  # the last step stands first
+    table.write(rows, derived={"key": key})
+    assert same(table.read(), rows)
+
+
+def test_erasure_stores_the_whole_play_fact(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="starlathe-erasure-")
+    upkeep.listener_erasure(spark, small_dir, [-5], root)
+    assert same(upkeep.listener_tables(spark, root)["songplays"].read(), music_star.plays_hashed(spark, small_dir))
+
+
 def test_a_merge_writes_only_the_buckets_of_its_keys(spark):
     root = tempfile.mkdtemp(prefix="starlathe-buckets-")
     table = BucketTable(spark, root, "t", spark.createDataFrame([], "id int, x int").schema, "id", 8)
