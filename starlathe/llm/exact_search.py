op8_exact_top_k: measure distances to pivots once a vector

Symptom: The search passed all vectors through Python three times before it compared any of them.
Evidence: Distances to the pivots were computed once to count the rows, once for the rows, and once more for all rows only to keep the queries among them; the plan had three Python steps.
Fix: Rows are counted without distances, and queries are picked before their distances are computed.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 263 -> 186 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6719 -> 733 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 194 -> 19 s, peak JVM execution memory of a task 256 -> 256 MB; with hot keys, at 0.6 GB of input CPU 199 -> 180 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -80,4 +80,4 @@ def top_k(table: DataFrame, is_query: Column, k: int = 5, pivots: int = 32, id_c
     chosen = sample(vectors, pivots)
     if not len(chosen):
         chosen = np.zeros((1, 1))
-    return search_blocks(with_distances(vectors, chosen), is_query, k, lambda queries, rows: eliminate(queries, rows, k))
+    return search_blocks(vectors, is_query, k, lambda queries, rows: eliminate(queries, rows, k), lambda some: with_distances(some, chosen))

@@ -43,20 +43,22 @@ def matrix(batch: pa.Table | pa.RecordBatch, column: str) -> np.ndarray:
 
 
 def search_blocks(
-    vectors: DataFrame, is_query: Column, k: int, search: Callable[[pa.Table, pa.Table], Iterator[tuple[int, np.ndarray, np.ndarray]]]
+    vectors: DataFrame, is_query: Column, k: int, search: Callable[[pa.Table, pa.Table], Iterator[tuple[int, np.ndarray, np.ndarray]]],
+    prepare: Callable[[DataFrame], DataFrame] = lambda vectors: vectors,
 ) -> DataFrame:
     """Compare a stated set of queries with all rows: ``(query_id, rank, vec_id, score)``.
 
     Rows and queries are dealt into blocks of about ``BLOCK_ROWS``.  Every block of queries meets
     every block of rows in a task of its own, where ``search(queries, rows)`` gives each query's
-    best ids and scores; the best ``k`` of all blocks remain, ties to the smaller id.
+    best ids and scores; the best ``k`` of all blocks remain, ties to the smaller id.  ``prepare`` adds
+    what ``search`` needs to know of each vector; it is applied to all rows, and to the queries alone.
     """
     counts = vectors.agg(F.count("*").alias("rows"), F.count_if(is_query).alias("queries")).first()
     row_blocks, query_blocks = (max(1, math.ceil(n / BLOCK_ROWS)) for n in (counts["rows"], counts["queries"]))
     block = F.pmod(F.xxhash64("id"), F.lit(row_blocks)).cast("int")
     query_block = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(query_blocks)).cast("int")
-    rows = vectors.withColumns({"row_block": block, "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))})
-    queries = vectors.where(is_query).withColumns(
+    rows = prepare(vectors).withColumns({"row_block": block, "query_block": F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1)))})
+    queries = prepare(vectors.where(is_query)).withColumns(
         {"query_block": query_block, "row_block": F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1)))}
     )
 

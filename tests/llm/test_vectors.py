@@ -71,6 +71,14 @@ def test_groups_out_of_reach_are_not_compared():
         assert len(near) == 5 and near.max() < 256
 
 
+def test_distances_of_queries_are_computed_for_queries_only(spark, monkeypatch):
+    counted, with_distances = [], exact_search.with_distances
+    monkeypatch.setattr(exact_search, "with_distances", lambda rows, pivots: counted.append(rows.count()) or with_distances(rows, pivots))
+    x = np.random.default_rng(6).integers(-8, 8, (200, 6)).astype(float)
+    rows = exact_search.top_k(table(spark, x), F.col("id") % 50 == 0, k=5).collect()
+    assert counted == [200, 4] and by_query(rows) == brute(x, range(0, 200, 50), 5)
+
+
 def test_few_and_no_candidates(spark):
     for search in (exact_search.top_k, permutation_index.top_k):
         assert search(table(spark, []), F.col("id") % 50 == 0).count() == 0
